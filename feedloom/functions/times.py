@@ -19,7 +19,7 @@ def wall_clock(ts: Column, offset_seconds: int = 0) -> Column:
     """Wall-clock time (``TIMESTAMP_NTZ``) of an instant at a fixed offset."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.unix_micros(ts) + F.lit(offset_seconds * 1_000_000)
-    return F.timestampadd("MICROSECOND", micros, epoch)
+    return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
 def local_clock(ts: Column) -> Column:

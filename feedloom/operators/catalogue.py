@@ -384,3 +384,159 @@ def stock_metrics(sync: StockSync) -> DataFrame:
         (F.col("stocks_inserted") + 2 * F.col("stocks_changed")).cast("long").alias("stocks_upserted"),
         *[F.col(c).cast("long").alias(c) for c in ("stocks_pruned", "products_reset", "skus_reset", "stocks_deleted")],
     )
+
+
+# ------------------------------------------------ fused, for replays
+
+
+@dataclass
+class FusedSync:
+    """One delivery's next catalogue with per-row change markers.
+
+    ``products``: ``_k1`` (price step changed it), ``_k6`` (reset changed
+    it); ``skus``: ``_k2``, ``_k7``; ``stocks``: every row after the upsert
+    with ``_op`` (insert/change), ``_pruned`` and ``_deleted``. Each table
+    takes one pass of joins instead of one pass per step; the step
+    functions above remain the reference for each step on its own.
+    """
+
+    products: DataFrame
+    skus: DataFrame
+    stocks: DataFrame
+    movements: DataFrame
+
+
+def listed_products(products: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every product with its folded id and whether the delivery lists it."""
+    keys = feed_keys(feed).select(F.col("product_key").alias("_lk"), F.lit(True).alias("_listed"))
+    p = products.select(F.col("id").alias("product_id"), fold("id_1c").alias("pkey"))
+    return p.join(keys, F.col("pkey") == F.col("_lk"), "left").select(
+        "product_id", "pkey", F.coalesce("_listed", F.lit(False)).alias("listed")
+    )
+
+
+def fused_products(products: DataFrame, feed: DataFrame, reset: bool) -> DataFrame:
+    f = feed.select(
+        F.col("product_key").alias("_k"), F.col("price").alias("_price"), F.col("total_quantity").alias("_total")
+    )
+    j = products.join(f, fold("id_1c") == F.col("_k"), "left")
+    hit = F.col("_k").isNotNull()
+    zero = reset
+    z4, z3 = F.lit(0).cast("decimal(15,4)"), F.lit(0).cast("decimal(15,3)")
+    cols, k1, k6 = [], F.lit(False), F.lit(False)
+    for c in products.columns:
+        if c in PRODUCT_PRICE_COLUMNS or c == "count":
+            new = F.col("_price") if c != "count" else F.col("_total")
+            z = z4 if c != "count" else z3
+            k1 = k1 | (hit & ~F.col(c).eqNullSafe(new))
+            if zero:
+                k6 = k6 | (~hit & ~F.col(c).eqNullSafe(z))
+                cols.append(F.when(hit, new).otherwise(z).alias(c))
+            else:
+                cols.append(F.when(hit, new).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols, k1.alias("_k1"), k6.alias("_k6"))
+
+
+def fused_skus(skus: DataFrame, listed: DataFrame, feed: DataFrame, reset: bool) -> DataFrame:
+    f = feed.select(
+        F.col("product_key").alias("_k"), F.col("price").alias("_price"), F.col("total_quantity").alias("_total")
+    )
+    parents = listed.select(F.col("product_id").alias("_parent"), F.col("listed").alias("_parent_listed"))
+    j = skus.join(f, fold("id_1c") == F.col("_k"), "left").join(
+        parents, F.col("product_id") == F.col("_parent"), "left"
+    )
+    k2hit = F.col("_k").isNotNull() & F.col("_parent").isNotNull()
+    k7hit = F.lit(reset) & F.col("_parent").isNotNull() & ~F.col("_parent_listed")
+    one = F.lit(1).cast("tinyint")
+    z4, z3 = F.lit(0).cast("decimal(15,4)"), F.lit(0).cast("decimal(15,3)")
+    after2 = {
+        "price": F.when(k2hit, F.col("_price")).otherwise(F.col("price")),
+        "primary_price": F.when(k2hit, F.col("_price")).otherwise(F.col("primary_price")),
+        "count": F.when(k2hit, F.col("_total")).otherwise(F.col("count")),
+        "available": F.when(k2hit, one).otherwise(F.col("available")),
+    }
+    k2 = F.lit(False)
+    for c, v in after2.items():
+        k2 = k2 | (k2hit & ~F.col(c).eqNullSafe(v))
+    k7 = k7hit & (
+        ~after2["price"].eqNullSafe(z4) | ~after2["primary_price"].eqNullSafe(z4) | ~after2["count"].eqNullSafe(z3)
+    )
+    cols = []
+    for c in skus.columns:
+        if c in ("price", "primary_price"):
+            cols.append(F.when(k7hit, z4).otherwise(after2[c]).alias(c))
+        elif c == "count":
+            cols.append(F.when(k7hit, z3).otherwise(after2[c]).alias(c))
+        elif c == "available":
+            cols.append(after2[c].alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols, k2.alias("_k2"), k7.alias("_k7"))
+
+
+def fused_stocks(
+    stocks: DataFrame,
+    products: DataFrame,
+    skus: DataFrame,
+    warehouses: DataFrame,
+    listed: DataFrame,
+    entries: DataFrame,
+    reset: bool,
+) -> DataFrame:
+    resolved = resolve_stock_keys(entries, products, skus, warehouses)
+    up = upsert_stocks(stocks, resolved)
+    w = warehouses.select(
+        F.col("id").alias("_wid"), F.when(F.col("id_1c").isNotNull(), fold("id_1c")).alias("_skey"),
+        F.col("id_1c").isNotNull().alias("_known"),
+    )
+    pairs = entries.select(
+        F.col("product_key").alias("_pk"), F.col("stock_key").alias("_sk"), F.lit(True).alias("_in_feed")
+    ).distinct()
+    p = listed.select(F.col("product_id").alias("_pid"), F.col("pkey").alias("_pkey"), F.col("listed").alias("_listed"))
+    j = (
+        up.join(p, F.col("product_id") == F.col("_pid"), "left")
+        .join(w, F.col("stock_id") == F.col("_wid"), "left")
+        .join(pairs, (F.col("_pkey") == F.col("_pk")) & (F.col("_skey") == F.col("_sk")), "left")
+    )
+    pruned = (
+        F.coalesce(F.col("_listed"), F.lit(False))
+        & F.coalesce(F.col("_known"), F.lit(False))
+        & F.col("_in_feed").isNull()
+    )
+    deleted = F.lit(reset) & F.col("_pid").isNotNull() & ~F.col("_listed") & ~pruned
+    return j.select("sku_id", "stock_id", "product_id", "count", "_op", pruned.alias("_pruned"), deleted.alias("_deleted"))
+
+
+def fused_sync(cat: Catalogue, feed: DataFrame, entries: DataFrame, reset: bool, as_of: Column) -> FusedSync:
+    listed = listed_products(cat.products, feed)
+    return FusedSync(
+        products=fused_products(cat.products, feed, reset),
+        skus=fused_skus(cat.skus, listed, feed, reset),
+        stocks=fused_stocks(cat.stocks, cat.products, cat.skus, cat.warehouses, listed, entries, reset),
+        movements=movement_log(entries, cat.products, cat.warehouses, cat.stocks, as_of),
+    )
+
+
+def fused_metrics(products: DataFrame, skus: DataFrame, stocks: DataFrame) -> dict[str, int]:
+    """Step counts from the marked tables (three small aggregations)."""
+    p = products.agg(F.count_if("_k1").alias("a"), F.count_if("_k6").alias("b")).first()
+    s = skus.agg(F.count_if("_k2").alias("a"), F.count_if("_k7").alias("b")).first()
+    st = stocks.agg(
+        F.count_if(F.col("_op") == "insert").alias("ins"),
+        F.count_if(F.col("_op") == "change").alias("chg"),
+        F.count_if("_pruned").alias("pr"),
+        F.count_if("_deleted").alias("de"),
+    ).first()
+    return {
+        "products_updated": p["a"],
+        "skus_updated": s["a"],
+        "stocks_inserted": st["ins"],
+        "stocks_changed": st["chg"],
+        "stocks_upserted": st["ins"] + 2 * st["chg"],
+        "stocks_pruned": st["pr"],
+        "products_reset": p["b"],
+        "skus_reset": s["b"],
+        "stocks_deleted": st["de"],
+    }

@@ -20,11 +20,36 @@ from feedloom.sources.tables import Tables
 from feedloom.sources.xml_scan import scan_xml
 
 
+# Metadata frames (one row per file or delivery) up to this size are kept as
+# local tables on the driver; larger ones are persisted on the executors.
+LOCAL_METADATA_ROWS = 100_000
+
+
+def localize(df: DataFrame, max_rows: int = LOCAL_METADATA_ROWS) -> DataFrame:
+    """Compute a metadata frame once and keep the result.
+
+    Small results become a local relation (cheap to broadcast, never
+    recomputed); past ``max_rows`` the frame is persisted instead, so the
+    driver never holds more than a bounded table.
+    """
+    head = df.limit(max_rows + 1).collect()
+    if len(head) <= max_rows:
+        # Size checked above, so joins may broadcast it.
+        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class FeedData:
-    def __init__(self, spark: SparkSession, base_dir: str, delivery_ids: list[int] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        delivery_ids: list[int] | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.base_dir = base_dir
-        self.t = Tables(spark, base_dir)
+        self.t = Tables(spark, base_dir, tables)
         self.delivery_ids = delivery_ids
         self._file_ids: list[int] | None = None
         if delivery_ids is not None:
@@ -54,17 +79,17 @@ class FeedData:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return dl.file_facts(self.files, self.scan)
+        return localize(dl.file_facts(self.files, self.scan))
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return dl.deliveries(self.facts)
+        return localize(dl.deliveries(self.facts))
 
     def files_of(self, feed: str) -> DataFrame:
         return self.facts.filter(F.col("feed") == F.lit(feed)).select("file_id")
 
     def _with_delivery(self, df: DataFrame) -> DataFrame:
-        return df.join(self.files.select("file_id", "delivery_id"), "file_id")
+        return df.join(self.facts.select("file_id", "delivery_id"), "file_id")
 
     # ----------------------------------------------------------- records
 
@@ -102,7 +127,7 @@ class FeedData:
     @cached_property
     def stock_entries(self) -> DataFrame:
         return va.stock_entries(self.stock_valid).join(
-            self.files.select("file_id", "delivery_id"), "file_id"
+            self.facts.select("file_id", "delivery_id"), "file_id"
         )
 
     # ----------------------------------------------------------- checks
@@ -113,13 +138,16 @@ class FeedData:
 
     @cached_property
     def verdicts(self) -> DataFrame:
+        """Status of every delivery, computed once and kept as a small local
+        table: it is metadata (one row per delivery), and every later step
+        that branches on it would otherwise re-run validation."""
         counts = checks.record_counts([self.price_valid, self.flag_valid, self.stock_valid])
-        return checks.verdicts(self.deliveries, counts, self.duplicate_keys)
+        return localize(checks.verdicts(self.deliveries, counts, self.duplicate_keys))
 
     def applied(self, feed: str) -> DataFrame:
         """Deliveries of ``feed`` that change tables, with ``seq`` = arrival rank."""
         return self.verdicts.filter((F.col("feed") == F.lit(feed)) & F.col("apply")).select(
-            "delivery_id", F.col("apply_order").alias("seq"), "flag"
+            "delivery_id", F.col("apply_order").cast("long").alias("seq"), "flag"
         )
 
     # ------------------------------------------------- staged valid rows
@@ -150,15 +178,34 @@ class FeedData:
         )
 
     def first_delivery(self, feed: str) -> int | None:
-        """The earliest-arriving delivery of ``feed`` (one id to the driver)."""
+        """The earliest-arriving delivery of ``feed`` (one id to the driver).
+
+        Decided from file metadata alone: the feed of a delivery is the one
+        its smallest file's name routes to.
+        """
+        f = self.t.feed_files
+        per = f.groupBy("delivery_id").agg(
+            F.min("received_at").alias("arrival"),
+            F.min_by("file_name", "file_id").alias("file_name"),
+        )
         row = (
-            self.deliveries.filter(F.col("feed") == F.lit(feed))
+            per.filter(dl.feed_of("file_name") == F.lit(feed))
             .orderBy("arrival", "delivery_id")
             .select("delivery_id")
             .first()
         )
         return None if row is None else row[0]
 
-    def verdict_of(self, delivery_id: int):
-        """The one verdict row of a delivery (collected: a single row)."""
-        return self.verdicts.filter(F.col("delivery_id") == F.lit(delivery_id)).first()
+    @cached_property
+    def verdict_rows(self) -> dict[int, dict]:
+        """Verdicts as plain rows, one per delivery (metadata, not records);
+        the control flow of imports and replays branches on them."""
+        cols = ["delivery_id", "feed", "flag", "apply", "status", "apply_order", "arrival"]
+        return {r["delivery_id"]: r.asDict() for r in self.verdicts.select(*cols).collect()}
+
+    def verdict_of(self, delivery_id: int) -> dict | None:
+        return self.verdict_rows.get(delivery_id)
+
+    def applied_in_order(self, feed: str) -> list[dict]:
+        rows = [v for v in self.verdict_rows.values() if v["feed"] == feed and v["apply"]]
+        return sorted(rows, key=lambda v: v["apply_order"])

@@ -194,3 +194,40 @@ def write_stock_import(store: SnapshotStore, result: StockImport) -> dict[str, s
         "shop_product_stocks": store.write("shop_product_stocks", s.stocks_final),
         "shop_product_stocks_log": store.write("shop_product_stocks_log", s.log_final),
     }
+
+
+STOCK_TABLE_COLUMNS = {
+    "shop_product_stocks": ["sku_id", "stock_id", "product_id", "count"],
+}
+
+
+def apply_stock_delivery(
+    data: FeedData, delivery_id: int, catalogue: cat.Catalogue, as_of: Column, reset: bool, store: SnapshotStore
+) -> tuple[dict[str, str], dict[str, int]]:
+    """Write the next catalogue tables of one applicable stock delivery.
+
+    Uses the fused steps: the marked tables are persisted once, counted,
+    and written without their markers. Returns the written (uncommitted)
+    snapshot paths and the step counts.
+    """
+    feed = data.stock_feed().filter(F.col("delivery_id") == F.lit(delivery_id))
+    entries = data.stock_entries.filter(F.col("delivery_id") == F.lit(delivery_id))
+    fs = cat.fused_sync(catalogue, feed, entries, reset, as_of)
+    marked = [fs.products.persist(), fs.skus.persist(), fs.stocks.persist()]
+    try:
+        metrics = cat.fused_metrics(*marked)
+        products, skus, stocks = marked
+        log = cat.retain_log(catalogue.log.unionByName(fs.movements), as_of)
+        paths = {
+            "shop_product": store.write("shop_product", products.drop("_k1", "_k6")),
+            "shop_product_skus": store.write("shop_product_skus", skus.drop("_k2", "_k7")),
+            "shop_product_stocks": store.write(
+                "shop_product_stocks",
+                stocks.filter(~F.col("_pruned") & ~F.col("_deleted")).select(*STOCK_TABLE_COLUMNS["shop_product_stocks"]),
+            ),
+            "shop_product_stocks_log": store.write("shop_product_stocks_log", log),
+        }
+    finally:
+        for m in marked:
+            m.unpersist()
+    return paths, metrics

@@ -27,7 +27,7 @@ def builder(master: str = "local[*]", app: str = "feedloom") -> SparkSession.Bui
     b = SparkSession.builder.master(master).appName(app)
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
-    return b.config("spark.ui.enabled", "false")
+    return b.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

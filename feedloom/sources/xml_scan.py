@@ -25,10 +25,12 @@ records of files whose verdict is well formed.
 
 from __future__ import annotations
 
+import sys
 import xml.parsers.expat as expat
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from feedloom.schemas import STOCKS_ELEMENT
@@ -229,6 +231,8 @@ def scan_xml(files: DataFrame) -> DataFrame:
     Records of a file that turns out to be malformed are emitted too; use
     :func:`xml_records` to keep only those of well-formed files.
     """
+    # Ship this module's code with the task so executors need no install.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return files.select("file_id", "content").mapInArrow(_scan_batches, SCAN_SCHEMA)
 
 
