@@ -41,9 +41,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around values: the Unicode White_Space characters.
+WHITE_SPACE = (
+    " \t\n\r\f\u000b\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip(c: str | Column) -> Column:
     """Remove surrounding white space (Unicode-aware, tabs and newlines too)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalized_flag(c: str | Column) -> Column:
@@ -127,3 +134,60 @@ def first_amount(arr: str | Column, scale: int, int_digits: int) -> tuple[Column
         F.when(zero, F.lit(0).cast(target)).otherwise(value),
         F.when(~zero, code),
     )
+
+
+# --------------------------------------------------------------- staged
+#
+# The functions above build each check from raw text in one expression,
+# which is convenient for a single column. For many columns per record the
+# validators stage the work instead: strip once, parse once, then derive
+# codes and values from those columns, so no regular expression or parse
+# runs twice per value.
+
+
+def stage_strip(c: str) -> Column:
+    return strip(c).alias(f"_s_{c}")
+
+
+def stage_parse_date(c: str) -> Column:
+    s = F.col(f"_s_{c}")
+    return F.when(
+        s.rlike(DATE_PATTERN) & (F.substring(s, 1, 4) != F.lit("0000")),
+        F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"),
+    ).alias(f"_p_{c}")
+
+
+def staged_date(c: str) -> tuple[Column, Column]:
+    blank = F.col(c).isNull() | (F.col(f"_s_{c}") == F.lit(""))
+    parsed = F.col(f"_p_{c}")
+    return F.when(~blank, parsed), F.when(~blank & parsed.isNull(), F.lit(INVALID))
+
+
+def staged_bool(c: str) -> tuple[Column, Column]:
+    raw = F.col(c)
+    low = F.lower(F.col(f"_s_{c}"))
+    value = F.when(low == F.lit("true"), F.lit(1)).when(low == F.lit("false"), F.lit(0)).cast("tinyint")
+    code = (
+        F.when(raw.isNull() | (raw == F.lit("")), F.lit(MISSING))
+        .when(~low.isin("true", "false"), F.lit(INVALID))
+    )
+    return F.when(code.isNull(), value), code
+
+
+def stage_parse_decimal(c: str, scale: int) -> list[Column]:
+    s = F.col(f"_s_{c}")
+    return [
+        s.rlike(NUMBER_PATTERN).alias(f"_n_{c}"),
+        s.try_cast(f"decimal(38,{scale})").alias(f"_w_{c}"),
+    ]
+
+
+def staged_decimal(c: str, scale: int, int_digits: int) -> tuple[Column, Column]:
+    wide = F.col(f"_w_{c}")
+    limit = F.lit(10**int_digits).cast(f"decimal(38,{scale})")
+    code = (
+        F.when(F.col(c).isNull(), F.lit(MISSING))
+        .when(~F.col(f"_n_{c}"), F.lit(INVALID))
+        .when(wide.isNull() | (F.abs(wide) >= limit), F.lit(OVERFLOW))
+    )
+    return F.when(code.isNull(), wide.cast(f"decimal({int_digits + scale},{scale})")), code

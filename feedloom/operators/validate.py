@@ -17,6 +17,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from feedloom.functions.keys import fold, id_too_long
 from feedloom.functions.parsing import (
     INVALID,
+    stage_parse_date,
+    stage_parse_decimal,
+    stage_strip,
+    staged_bool,
+    staged_date,
+    staged_decimal,
     NUMBER_PATTERN,
     OVERFLOW,
     first_amount,
@@ -96,8 +102,20 @@ def xml_flag_records(scan: DataFrame, flag_files: DataFrame) -> DataFrame:
 
 
 def price_field_codes(lines: DataFrame) -> DataFrame:
-    """Per record and field: typed value and code (before the first-error rule)."""
-    price, price_code = parse_decimal("price", 2, 13)
+    """Per record and field: typed value and code (before the first-error rule).
+
+    Three narrow projections: strip each text once, parse each once, then
+    derive codes and values from the parsed columns.
+    """
+    text_fields = ("price", *PRICE_DATE_FIELDS, *PRICE_BOOL_FIELDS)
+    keep = ["file_id", "line_no", "product_id_1c", "stock_id_1c", *text_fields]
+    stripped = lines.select(*keep, *[stage_strip(c) for c in text_fields])
+    parsed = stripped.select(
+        "*",
+        *stage_parse_decimal("price", 2),
+        *[stage_parse_date(c) for c in PRICE_DATE_FIELDS],
+    )
+    price, price_code = staged_decimal("price", 2, 13)
     cols = [
         "file_id",
         "line_no",
@@ -110,12 +128,12 @@ def price_field_codes(lines: DataFrame) -> DataFrame:
         F.col("price").alias("price_raw"),
     ]
     for c in PRICE_DATE_FIELDS:
-        v, code = parse_date(c)
+        v, code = staged_date(c)
         cols += [v.alias(f"{c}_value"), code.alias(f"{c}_code"), F.col(c).alias(f"{c}_raw")]
     for c in PRICE_BOOL_FIELDS:
-        v, code = parse_bool(c)
+        v, code = staged_bool(c)
         cols += [v.alias(f"{c}_value"), code.alias(f"{c}_code"), F.col(c).alias(f"{c}_raw")]
-    return lines.select(*cols)
+    return parsed.select(*cols)
 
 
 def validate_price(lines: DataFrame) -> DataFrame:

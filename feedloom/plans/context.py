@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from feedloom.functions.keys import fold
 from feedloom.operators import checks, deliveries as dl, validate as va
 from feedloom.sources.tables import Tables
-from feedloom.sources.xml_scan import scan_xml
+from feedloom.sources.xml_scan import SCAN_SCHEMA, scan_xml
 
 
 # Metadata frames (one row per file or delivery) up to this size are kept as
@@ -74,8 +74,12 @@ class FeedData:
     @cached_property
     def scan(self) -> DataFrame:
         """Expat scan of the raw XML files, persisted: it feeds verdicts,
-        headers and records, and parsing is the costliest step per byte."""
-        return scan_xml(self._restrict(self.t.feed_xml)).persist(StorageLevel.MEMORY_AND_DISK)
+        headers and records, and parsing is the costliest step per byte.
+        Skipped outright when the selected files include no raw XML."""
+        xml = self._restrict(self.t.feed_xml)
+        if self._file_ids is not None and xml.select("file_id").limit(1).count() == 0:
+            return self.spark.createDataFrame([], SCAN_SCHEMA)
+        return scan_xml(xml).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -110,26 +114,40 @@ class FeedData:
     def flag_lines(self) -> DataFrame:
         return va.xml_flag_records(self.scan, self.files_of(dl.FLAG))
 
+    # Validated records feed the verdicts, the quarantine, the reports and the
+    # staged rows; they are persisted (memory, spilling to disk) so each
+    # record is parsed and checked once per job.
+
     @cached_property
     def price_valid(self) -> DataFrame:
         v = va.validate_price(self.price_lines)
-        return self._with_delivery(v.select("*", va.price_violation(v).alias("violation")))
+        out = self._with_delivery(v.select("*", va.price_violation(v).alias("violation")))
+        return out.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def flag_valid(self) -> DataFrame:
         v = va.validate_flags(self.flag_lines)
-        return self._with_delivery(v.select("*", va.flag_violation().alias("violation")))
+        out = self._with_delivery(v.select("*", va.flag_violation().alias("violation")))
+        return out.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def stock_valid(self) -> DataFrame:
-        return self._with_delivery(va.validate_stock(self.stock_lines))
+        return self._with_delivery(va.validate_stock(self.stock_lines)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def stock_entries(self) -> DataFrame:
-        return va.stock_entries(self.stock_valid).join(
-            self.facts.select("file_id", "delivery_id"), "file_id"
+        return (
+            va.stock_entries(self.stock_valid)
+            .join(self.facts.select("file_id", "delivery_id"), "file_id")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
+    def release(self) -> None:
+        """Drop the persisted intermediate frames of this data folder."""
+        for name in ("scan", "price_valid", "flag_valid", "stock_valid", "stock_entries"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # ----------------------------------------------------------- checks
 
     @cached_property

@@ -76,12 +76,18 @@ def keyed_metrics(result: KeyedImport) -> DataFrame:
     )
 
 
-def delivery_report(data: FeedData, delivery_id: int, metrics: DataFrame, run_time: Column) -> DataFrame:
+def delivery_report(
+    data: FeedData, delivery_id: int, metrics: DataFrame, run_time: Column, rejects: DataFrame | None = None
+) -> DataFrame:
     """The run-history row of one delivery."""
-    reports = ledger.run_reports(
-        data.verdicts.filter(F.col("delivery_id") == F.lit(delivery_id)), data_rejects(data)
-    )
-    return ledger.history_rows(reports, metrics, failure_messages(data), run_time, run_time)
+    rejects = data_rejects(data) if rejects is None else rejects
+    reports = ledger.run_reports(data.verdicts.filter(F.col("delivery_id") == F.lit(delivery_id)), rejects)
+    v = data.verdict_of(delivery_id)
+    if v is not None and v["status"] == "failed":
+        errors = failure_messages(data)
+    else:
+        errors = data.spark.createDataFrame([], "delivery_id long, error_message string")
+    return ledger.history_rows(reports, metrics, errors, run_time, run_time)
 
 
 def data_rejects(data: FeedData) -> DataFrame:
@@ -130,18 +136,28 @@ def local_time(ts: Column) -> Column:
 def write_keyed_import(
     store: SnapshotStore, data: FeedData, result: KeyedImport, table_name: str, history: DataFrame
 ) -> dict[str, DataFrame]:
-    """Write next table, quarantine and history together; commit at once."""
+    """Write next table, quarantine and history together; commit at once.
+
+    The labelled rows and the rejects are each computed once (persisted)
+    and feed the table, the counts and the report.
+    """
     run_time = arrival_time(data, result.delivery_id)
-    report = delivery_report(data, result.delivery_id, keyed_metrics(result), run_time)
-    rej = data_rejects(data).filter(F.col("delivery_id") == F.lit(result.delivery_id))
-    return store.write_and_commit(
-        {
-            table_name: result.table,
-            "rejects": rej,
-            "import_reports": history.unionByName(report),
-        },
-        label=f"{table_name}:{result.delivery_id}",
-    )
+    labelled = result.labelled.persist()
+    rej = data_rejects(data).filter(F.col("delivery_id") == F.lit(result.delivery_id)).persist()
+    try:
+        result = KeyedImport(result.delivery_id, result.applied, result.flag, labelled, result.table)
+        spec = PRICES if table_name == "warehouses" else FLAGS
+        paths = {
+            "rejects": store.write("rejects", rej),
+            table_name: store.write(table_name, next_table(labelled, spec)),
+        }
+        report = delivery_report(data, result.delivery_id, keyed_metrics(result), run_time, rej)
+        paths["import_reports"] = store.write("import_reports", history.unionByName(report))
+        store.commit(paths, label=f"{table_name}:{result.delivery_id}")
+    finally:
+        labelled.unpersist()
+        rej.unpersist()
+    return {name: store.read(p) for name, p in paths.items()}
 
 
 # ------------------------------------------------------------------ stock
