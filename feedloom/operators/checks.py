@@ -27,35 +27,39 @@ SCHEMA_VIOLATION = "schema_violation"
 
 
 def duplicate_keys(
-    price_valid: DataFrame, stock_valid: DataFrame, entries: DataFrame, flag_valid: DataFrame | None = None
+    price_valid: DataFrame | None = None,
+    stock_valid: DataFrame | None = None,
+    entries: DataFrame | None = None,
+    flag_valid: DataFrame | None = None,
 ) -> DataFrame:
     """Folded keys held by two or more valid records of one delivery.
 
-    Inputs carry ``delivery_id``. Kinds: ``price`` (product, warehouse),
-    ``stock_product`` (product), ``stock_entry`` (product, warehouse of kept
-    entries) and ``flag`` (id).
+    Inputs carry ``delivery_id``; any may be left out. Kinds: ``price``
+    (product, warehouse), ``stock_product`` (product), ``stock_entry``
+    (product, warehouse of kept entries) and ``flag`` (id).
     """
     ok = F.col("error_field").isNull()
-    parts = [
-        price_valid.filter(ok).select(
-            "delivery_id",
-            F.lit("price").alias("kind"),
-            fold("product_id_1c").alias("product_key"),
-            fold("stock_id_1c").alias("stock_key"),
-        ),
-        stock_valid.filter(ok).select(
-            "delivery_id",
-            F.lit("stock_product").alias("kind"),
-            fold("product_id_1c").alias("product_key"),
-            F.lit(None).cast("string").alias("stock_key"),
-        ),
-        entries.select(
-            "delivery_id",
-            F.lit("stock_entry").alias("kind"),
-            "product_key",
-            "stock_key",
-        ),
-    ]
+    parts = []
+    if price_valid is not None:
+        parts.append(
+            price_valid.filter(ok).select(
+                "delivery_id",
+                F.lit("price").alias("kind"),
+                fold("product_id_1c").alias("product_key"),
+                fold("stock_id_1c").alias("stock_key"),
+            )
+        )
+    if stock_valid is not None:
+        parts.append(
+            stock_valid.filter(ok).select(
+                "delivery_id",
+                F.lit("stock_product").alias("kind"),
+                fold("product_id_1c").alias("product_key"),
+                F.lit(None).cast("string").alias("stock_key"),
+            )
+        )
+    if entries is not None:
+        parts.append(entries.select("delivery_id", F.lit("stock_entry").alias("kind"), "product_key", "stock_key"))
     if flag_valid is not None:
         parts.append(
             flag_valid.filter(ok).select(

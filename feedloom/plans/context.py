@@ -46,10 +46,13 @@ class FeedData:
         base_dir: str,
         delivery_ids: list[int] | None = None,
         tables: dict[str, DataFrame] | None = None,
+        feeds: tuple[str, ...] = (dl.FLAG, dl.PRICE, dl.STOCK),
     ):
         self.spark = spark
         self.base_dir = base_dir
         self.t = Tables(spark, base_dir, tables)
+        # Feeds whose records are read; a one-delivery job reads only its own.
+        self.feeds = tuple(feeds)
         self.delivery_ids = delivery_ids
         self._file_ids: list[int] | None = None
         if delivery_ids is not None:
@@ -150,16 +153,26 @@ class FeedData:
 
     # ----------------------------------------------------------- checks
 
+    def validated(self) -> dict[str, DataFrame]:
+        """Validated records of the feeds this data covers, by feed."""
+        frames = {dl.FLAG: lambda: self.flag_valid, dl.PRICE: lambda: self.price_valid, dl.STOCK: lambda: self.stock_valid}
+        return {feed: make() for feed, make in frames.items() if feed in self.feeds}
+
     @cached_property
     def duplicate_keys(self) -> DataFrame:
-        return checks.duplicate_keys(self.price_valid, self.stock_valid, self.stock_entries, self.flag_valid)
+        return checks.duplicate_keys(
+            price_valid=self.price_valid if dl.PRICE in self.feeds else None,
+            stock_valid=self.stock_valid if dl.STOCK in self.feeds else None,
+            entries=self.stock_entries if dl.STOCK in self.feeds else None,
+            flag_valid=self.flag_valid if dl.FLAG in self.feeds else None,
+        )
 
     @cached_property
     def verdicts(self) -> DataFrame:
         """Status of every delivery, computed once and kept as a small local
         table: it is metadata (one row per delivery), and every later step
         that branches on it would otherwise re-run validation."""
-        counts = checks.record_counts([self.price_valid, self.flag_valid, self.stock_valid])
+        counts = checks.record_counts(list(self.validated().values()))
         return localize(checks.verdicts(self.deliveries, counts, self.duplicate_keys))
 
     def applied(self, feed: str) -> DataFrame:

@@ -91,9 +91,7 @@ def delivery_report(
 
 
 def data_rejects(data: FeedData) -> DataFrame:
-    return ledger.rejects(
-        {FLAG: data.flag_valid, PRICE: data.price_valid, STOCK: data.stock_valid}, data.facts
-    )
+    return ledger.rejects(data.validated(), data.facts)
 
 
 def failure_messages(data: FeedData) -> DataFrame:

@@ -30,7 +30,7 @@ def _one(spark: SparkSession, base_dir: str, feed: str, delivery_id: int | None)
     if delivery_id is None:
         delivery_id = FeedData(spark, base_dir).first_delivery(feed)
     ids = [] if delivery_id is None else [delivery_id]
-    return FeedData(spark, base_dir, ids), delivery_id
+    return FeedData(spark, base_dir, ids, feeds=(feed,)), delivery_id
 
 
 def _store(spark: SparkSession, job: str) -> SnapshotStore:
@@ -66,18 +66,32 @@ def stock_feed_import(spark: SparkSession, base_dir: str, delivery_id: int | Non
     data, d = _one(spark, base_dir, STOCK, delivery_id)
     store = _store(spark, "stock_feed_import")
     run_time = im.arrival_time(data, d)
-    result = im.stock_import(data, d, im.stored_catalogue(data), im.local_time(run_time))
-    metrics = im.stock_metrics_map(result)
-    report = im.delivery_report(data, d, metrics, run_time)
-    paths = im.write_stock_import(store, result) if result.applied else {}
+    v = data.verdict_of(d)
+    applied = bool(v is not None and v["apply"])
+    paths: dict[str, str] = {}
+    counts: dict[str, int] = {}
+    if applied:
+        paths, counts = im.apply_stock_delivery(
+            data, d, im.stored_catalogue(data), im.local_time(run_time), bool(v["flag"]), store
+        )
+    metrics = spark.createDataFrame([(d, {k: int(x) for k, x in counts.items()})], "delivery_id long, metrics map<string,bigint>")
+    rejects = im.data_rejects(data).persist()
+    report = im.delivery_report(data, d, metrics, run_time, rejects)
     paths["import_reports"] = store.write("import_reports", data.t.import_reports.unionByName(report))
-    paths["rejects"] = store.write("rejects", im.data_rejects(data))
+    paths["rejects"] = store.write("rejects", rejects)
     store.commit(paths, label=f"stock:{d}")
-    if result.applied:
-        return cat.stock_metrics(result.sync).select(F.lit(d).cast("long").alias("delivery_id"), "*")
+    rejects.unpersist()
+    if applied:
+        return spark.createDataFrame([(d, *[counts[c] for c in _STOCK_METRIC_NAMES])], _STOCK_METRICS_SCHEMA)
     return spark.createDataFrame([], _STOCK_METRICS_SCHEMA)
 
 
+_STOCK_METRIC_NAMES = (
+    "products_updated", "skus_updated", "stocks_inserted", "stocks_changed", "stocks_upserted",
+    "stocks_pruned", "products_reset", "skus_reset", "stocks_deleted",
+)
+
+
 _STOCK_METRICS_SCHEMA = (
     "delivery_id long, products_updated long, skus_updated long, stocks_inserted long, "
     "stocks_changed long, stocks_upserted long, stocks_pruned long, products_reset long, "
