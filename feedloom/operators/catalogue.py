@@ -521,22 +521,24 @@ def fused_sync(cat: Catalogue, feed: DataFrame, entries: DataFrame, reset: bool,
 
 def fused_metrics(products: DataFrame, skus: DataFrame, stocks: DataFrame) -> dict[str, int]:
     """Step counts from the marked tables (three small aggregations)."""
-    p = products.agg(F.count_if("_k1").alias("a"), F.count_if("_k6").alias("b")).first()
-    s = skus.agg(F.count_if("_k2").alias("a"), F.count_if("_k7").alias("b")).first()
+    p = products.agg(F.count_if("_k1").alias("pu"), F.count_if("_k6").alias("pr"))
+    s = skus.agg(F.count_if("_k2").alias("su"), F.count_if("_k7").alias("sr"))
     st = stocks.agg(
         F.count_if(F.col("_op") == "insert").alias("ins"),
         F.count_if(F.col("_op") == "change").alias("chg"),
-        F.count_if("_pruned").alias("pr"),
+        F.count_if("_pruned").alias("pru"),
         F.count_if("_deleted").alias("de"),
-    ).first()
+    )
+    # Three one-row aggregates joined into one row: a single action.
+    r = p.crossJoin(s).crossJoin(st).first()
     return {
-        "products_updated": p["a"],
-        "skus_updated": s["a"],
-        "stocks_inserted": st["ins"],
-        "stocks_changed": st["chg"],
-        "stocks_upserted": st["ins"] + 2 * st["chg"],
-        "stocks_pruned": st["pr"],
-        "products_reset": p["b"],
-        "skus_reset": s["b"],
-        "stocks_deleted": st["de"],
+        "products_updated": r["pu"],
+        "skus_updated": r["su"],
+        "stocks_inserted": r["ins"],
+        "stocks_changed": r["chg"],
+        "stocks_upserted": r["ins"] + 2 * r["chg"],
+        "stocks_pruned": r["pru"],
+        "products_reset": r["pr"],
+        "skus_reset": r["sr"],
+        "stocks_deleted": r["de"],
     }

@@ -221,8 +221,10 @@ def apply_stock_delivery(
     """Write the next catalogue tables of one applicable stock delivery.
 
     Uses the fused steps: the marked tables are persisted once, counted,
-    and written without their markers. Returns the written (uncommitted)
-    snapshot paths and the step counts.
+    and written without their markers. The delivery's movement rows are
+    written on their own (``movements``); the log itself is appended and
+    trimmed once per run by :func:`finish_log`, not rewritten per delivery.
+    Returns the written (uncommitted) snapshot paths and the step counts.
     """
     feed = data.stock_feed().filter(F.col("delivery_id") == F.lit(delivery_id))
     entries = data.stock_entries.filter(F.col("delivery_id") == F.lit(delivery_id))
@@ -231,7 +233,6 @@ def apply_stock_delivery(
     try:
         metrics = cat.fused_metrics(*marked)
         products, skus, stocks = marked
-        log = cat.retain_log(catalogue.log.unionByName(fs.movements), as_of)
         paths = {
             "shop_product": store.write("shop_product", products.drop("_k1", "_k6")),
             "shop_product_skus": store.write("shop_product_skus", skus.drop("_k2", "_k7")),
@@ -239,9 +240,22 @@ def apply_stock_delivery(
                 "shop_product_stocks",
                 stocks.filter(~F.col("_pruned") & ~F.col("_deleted")).select(*STOCK_TABLE_COLUMNS["shop_product_stocks"]),
             ),
-            "shop_product_stocks_log": store.write("shop_product_stocks_log", log),
+            "movements": store.write("movements", fs.movements),
         }
     finally:
         for m in marked:
             m.unpersist()
     return paths, metrics
+
+
+def finish_log(log: DataFrame, movements: list[DataFrame], last_as_of: Column) -> DataFrame:
+    """The movement log after a run: stored rows plus every applied
+    delivery's movements, trimmed to one year before the last run time.
+
+    Run times never decrease along arrival order, so trimming once at the
+    last run time removes exactly what trimming after each delivery would.
+    """
+    out = log
+    for m in movements:
+        out = out.unionByName(m)
+    return cat.retain_log(out, last_as_of)

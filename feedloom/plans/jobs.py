@@ -71,9 +71,12 @@ def stock_feed_import(spark: SparkSession, base_dir: str, delivery_id: int | Non
     paths: dict[str, str] = {}
     counts: dict[str, int] = {}
     if applied:
-        paths, counts = im.apply_stock_delivery(
-            data, d, im.stored_catalogue(data), im.local_time(run_time), bool(v["flag"]), store
-        )
+        catalogue = im.stored_catalogue(data)
+        as_of = im.local_time(run_time)
+        paths, counts = im.apply_stock_delivery(data, d, catalogue, as_of, bool(v["flag"]), store)
+        moved = store.read(paths.pop("movements"))
+        log = im.finish_log(catalogue.log, [moved], as_of)
+        paths["shop_product_stocks_log"] = store.write("shop_product_stocks_log", log)
     metrics = spark.createDataFrame([(d, {k: int(x) for k, x in counts.items()})], "delivery_id long, metrics map<string,bigint>")
     rejects = im.data_rejects(data).persist()
     report = im.delivery_report(data, d, metrics, run_time, rejects)
@@ -104,7 +107,7 @@ _STOCK_METRICS_SCHEMA = (
 
 def flag_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final ``tbl_prod_dop`` after every flag delivery in arrival order."""
-    data = FeedData(spark, base_dir)
+    data = FeedData(spark, base_dir, feeds=(FLAG,))
     final, _ = replay_flags(data)
     store = _store(spark, "flag_snapshot_replay")
     return store.write_and_commit({"tbl_prod_dop": final}, "flag replay")["tbl_prod_dop"]
@@ -112,7 +115,7 @@ def flag_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final ``warehouses`` after every price delivery in arrival order."""
-    data = FeedData(spark, base_dir)
+    data = FeedData(spark, base_dir, feeds=(PRICE,))
     final, _ = replay_prices(data)
     store = _store(spark, "price_snapshot_replay")
     return store.write_and_commit({"warehouses": final}, "price replay")["warehouses"]
@@ -121,7 +124,7 @@ def price_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_snapshot_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final catalogue after every stock delivery in arrival order; returns
     the final stock per SKU and warehouse (all four tables are committed)."""
-    data = FeedData(spark, base_dir)
+    data = FeedData(spark, base_dir, feeds=(STOCK,))
     store = _store(spark, "stock_snapshot_replay")
     result = replay_stock(data, store, im.stored_catalogue(data))
     paths = dict(result.paths)

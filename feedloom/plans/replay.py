@@ -22,7 +22,7 @@ from feedloom.operators import catalogue as cat
 from feedloom.operators.deliveries import FLAG, PRICE, STOCK
 from feedloom.operators.reconcile import FLAGS, PRICES, replay
 from feedloom.plans.context import FeedData
-from feedloom.plans.imports import apply_stock_delivery
+from feedloom.plans.imports import apply_stock_delivery, finish_log
 from feedloom.sources.snapshots import SnapshotStore
 
 
@@ -60,19 +60,28 @@ def replay_stock(
     """
     paths: dict[str, str] = {}
     metrics: dict[int, dict[str, int]] = {}
+    movements: list[DataFrame] = []
+    last_as_of = None
+    stored_log = catalogue.log
     for v in data.applied_in_order(STOCK):
         d = v["delivery_id"]
         if d in skip:
             continue
         as_of = local_clock(F.lit(v["arrival"]).cast("timestamp"))
         written, m = apply_stock_delivery(data, d, catalogue, as_of, bool(v["flag"]), store)
+        movements.append(store.read(written.pop("movements")))
         paths.update(written)
         catalogue = cat.Catalogue(
             products=store.read(written["shop_product"]),
             skus=store.read(written["shop_product_skus"]),
             warehouses=catalogue.warehouses,
             stocks=store.read(written["shop_product_stocks"]),
-            log=store.read(written["shop_product_stocks_log"]),
+            log=stored_log,
         )
         metrics[d] = m
+        last_as_of = as_of
+    if movements:
+        log = finish_log(stored_log, movements, last_as_of)
+        paths["shop_product_stocks_log"] = store.write("shop_product_stocks_log", log)
+        catalogue.log = store.read(paths["shop_product_stocks_log"])
     return StockReplay(catalogue, paths, metrics)
