@@ -359,31 +359,53 @@ def sync_stock(cat: Catalogue, feed: DataFrame, entries: DataFrame, reset: bool,
     )
 
 
-def stock_metrics(sync: StockSync) -> DataFrame:
-    """Affected-row counts of each step, one row."""
-    products_updated = sync.products_priced.agg(F.count_if("_changed").alias("products_updated"))
-    skus_updated = sync.skus_priced.agg(F.count_if("_changed").alias("skus_updated"))
-    ups = sync.upserted.agg(
-        F.count_if(F.col("_op") == "insert").alias("stocks_inserted"),
-        F.count_if(F.col("_op") == "change").alias("stocks_changed"),
-    )
-    pruned = sync.pruned_rows.agg(F.count("*").alias("stocks_pruned"))
-    products_reset = sync.products_final.agg(F.count_if("_changed").alias("products_reset"))
-    skus_reset = sync.skus_final.agg(F.count_if("_changed").alias("skus_reset"))
-    deleted = sync.deleted_rows.agg(F.count("*").alias("stocks_deleted"))
-    m = (
-        products_updated.crossJoin(skus_updated)
-        .crossJoin(ups)
-        .crossJoin(pruned)
-        .crossJoin(products_reset)
-        .crossJoin(skus_reset)
-        .crossJoin(deleted)
-    )
-    return m.select(
-        *[F.col(c).cast("long").alias(c) for c in ("products_updated", "skus_updated", "stocks_inserted", "stocks_changed")],
-        (F.col("stocks_inserted") + 2 * F.col("stocks_changed")).cast("long").alias("stocks_upserted"),
-        *[F.col(c).cast("long").alias(c) for c in ("stocks_pruned", "products_reset", "skus_reset", "stocks_deleted")],
-    )
+def _counts(parts: list[tuple[DataFrame, dict[str, Column]]]) -> dict[str, int]:
+    """Named counts over several frames, gathered as (name, value) rows of
+    one union and collected once (a handful of numbers)."""
+    rows = None
+    for df, exprs in parts:
+        agg = df.agg(*[e.alias(n) for n, e in exprs.items()])
+        kv = agg.select(
+            F.inline(F.array(*[F.struct(F.lit(n).alias("k"), F.col(n).cast("long").alias("v")) for n in exprs]))
+        )
+        rows = kv if rows is None else rows.unionByName(kv)
+    return {r["k"]: r["v"] for r in rows.collect()}
+
+
+def stock_metrics(sync: StockSync) -> dict[str, int]:
+    """Affected-row counts of each step."""
+    c = _counts(
+        [
+            (sync.products_priced, {"products_updated": F.count_if("_changed")}),
+            (sync.skus_priced, {"skus_updated": F.count_if("_changed")}),
+            (
+                sync.upserted,
+                {
+                    "stocks_inserted": F.count_if(F.col("_op") == "insert"),
+                    "stocks_changed": F.count_if(F.col("_op") == "change"),
+                },
+            ),
+            (sync.pruned_rows, {"stocks_pruned": F.count("*")}),
+            (sync.products_final, {"products_reset": F.count_if("_changed")}),
+            (sync.skus_final, {"skus_reset": F.count_if("_changed")}),
+            (sync.deleted_rows, {"stocks_deleted": F.count("*")}),
+        ]
+    )
+    return _ordered(c)
+
+
+def _ordered(c: dict[str, int]) -> dict[str, int]:
+    return {
+        "products_updated": c["products_updated"],
+        "skus_updated": c["skus_updated"],
+        "stocks_inserted": c["stocks_inserted"],
+        "stocks_changed": c["stocks_changed"],
+        "stocks_upserted": c["stocks_inserted"] + 2 * c["stocks_changed"],
+        "stocks_pruned": c["stocks_pruned"],
+        "products_reset": c["products_reset"],
+        "skus_reset": c["skus_reset"],
+        "stocks_deleted": c["stocks_deleted"],
+    }
 
 
 # ------------------------------------------------ fused, for replays
@@ -521,24 +543,19 @@ def fused_sync(cat: Catalogue, feed: DataFrame, entries: DataFrame, reset: bool,
 
 def fused_metrics(products: DataFrame, skus: DataFrame, stocks: DataFrame) -> dict[str, int]:
     """Step counts from the marked tables (three small aggregations)."""
-    p = products.agg(F.count_if("_k1").alias("pu"), F.count_if("_k6").alias("pr"))
-    s = skus.agg(F.count_if("_k2").alias("su"), F.count_if("_k7").alias("sr"))
-    st = stocks.agg(
-        F.count_if(F.col("_op") == "insert").alias("ins"),
-        F.count_if(F.col("_op") == "change").alias("chg"),
-        F.count_if("_pruned").alias("pru"),
-        F.count_if("_deleted").alias("de"),
-    )
-    # Three one-row aggregates joined into one row: a single action.
-    r = p.crossJoin(s).crossJoin(st).first()
-    return {
-        "products_updated": r["pu"],
-        "skus_updated": r["su"],
-        "stocks_inserted": r["ins"],
-        "stocks_changed": r["chg"],
-        "stocks_upserted": r["ins"] + 2 * r["chg"],
-        "stocks_pruned": r["pru"],
-        "products_reset": r["pr"],
-        "skus_reset": r["sr"],
-        "stocks_deleted": r["de"],
-    }
+    c = _counts(
+        [
+            (products, {"products_updated": F.count_if("_k1"), "products_reset": F.count_if("_k6")}),
+            (skus, {"skus_updated": F.count_if("_k2"), "skus_reset": F.count_if("_k7")}),
+            (
+                stocks,
+                {
+                    "stocks_inserted": F.count_if(F.col("_op") == "insert"),
+                    "stocks_changed": F.count_if(F.col("_op") == "change"),
+                    "stocks_pruned": F.count_if("_pruned"),
+                    "stocks_deleted": F.count_if("_deleted"),
+                },
+            ),
+        ]
+    )
+    return _ordered(c)

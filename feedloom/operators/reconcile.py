@@ -142,13 +142,13 @@ def apply_alone_metrics(
         F.count_if(F.col("old").isNotNull() & changed).alias("db_updated"),
         F.count_if(F.col("old").isNotNull()).alias("matched"),
     )
-    total = stored.agg(F.count("*").alias("stored_rows"))
-    a = applicable.select("delivery_id", "flag").join(per, "delivery_id", "left").crossJoin(total)
+    stored_rows = F.lit(stored.count())
+    a = applicable.select("delivery_id", "flag").join(per, "delivery_id", "left")
     return a.select(
         "delivery_id",
         F.coalesce("db_inserted", F.lit(0)).alias("db_inserted"),
         F.coalesce("db_updated", F.lit(0)).alias("db_updated"),
-        F.when(F.col("flag"), F.col("stored_rows") - F.coalesce("matched", F.lit(0)))
+        F.when(F.col("flag"), stored_rows - F.coalesce("matched", F.lit(0)))
         .otherwise(F.lit(0))
         .cast("long")
         .alias("db_deleted"),
@@ -195,7 +195,8 @@ def replay(
         F.col("seq").alias("b_seq"), (F.col("cf") - F.col("flag").cast("long")).alias("cf_before")
     )
     cf_at = cf.select(F.col("seq").alias("p_seq"), F.col("cf").alias("cf_prev"))
-    n_full = seqs.agg(F.coalesce(F.sum(F.col("flag").cast("long")), F.lit(0)).alias("n_full"))
+    # Number of full snapshots: a scalar over one row per delivery.
+    n_full = F.lit(seqs.agg(F.coalesce(F.sum(F.col("flag").cast("long")), F.lit(0))).first()[0])
 
     pres = records.join(seqs, "delivery_id").select(
         "seq",
@@ -235,8 +236,8 @@ def replay(
         F.first("st", ignorenulls=True).alias("st"),
     )
     cf_last = cf.select(F.col("seq").alias("l_seq"), F.col("cf").alias("cf_last"))
-    per_key = per_key.join(cf_last, per_key.last_seq == cf_last.l_seq).crossJoin(n_full)
-    survives = F.col("cf_last") == F.col("n_full")
+    per_key = per_key.join(cf_last, per_key.last_seq == cf_last.l_seq)
+    survives = F.col("cf_last") == n_full
     born = F.col("birth").isNotNull()
     present_cols = []
     for c in spec.columns:
@@ -254,8 +255,7 @@ def replay(
     listed = pres.select(*spec.key_names).distinct()
     untouched = (
         s.join(listed, spec.key_names, "left_anti")
-        .crossJoin(n_full)
-        .filter(F.col("n_full") == 0)
+        .filter(n_full == 0)
         .select(*[F.col(f"st.{c}").alias(c) for c in spec.columns])
     )
     final = touched.unionByName(untouched)
@@ -271,11 +271,10 @@ def replay(
 
 def _size_recurrence(seqs: DataFrame, counts: DataFrame, stored: DataFrame) -> DataFrame:
     """Deletions per delivery from table sizes, over one row per delivery."""
-    stored_rows = stored.agg(F.count("*").alias("stored_rows"))
     d = (
         seqs.join(counts, "seq", "left")
         .na.fill(0, ["inserted", "updated", "matched"])
-        .crossJoin(stored_rows)
+        .withColumn("stored_rows", F.lit(stored.count()))
     )
     order = Window.orderBy("seq")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -187,29 +187,6 @@ def stored_catalogue(data: FeedData) -> cat.Catalogue:
     return cat.Catalogue(t.shop_product, t.shop_product_skus, t.shop_stock, t.shop_product_stocks, t.shop_product_stocks_log)
 
 
-def stock_metrics_map(result: StockImport) -> DataFrame:
-    spark = result.catalogue.products.sparkSession
-    if not result.applied:
-        return spark.createDataFrame([(result.delivery_id, {})], "delivery_id long, metrics map<string,bigint>")
-    m = cat.stock_metrics(result.sync)
-    names = [c for c in m.columns]
-    return m.select(
-        F.lit(result.delivery_id).cast("long").alias("delivery_id"),
-        F.create_map(*[x for k in names for x in (F.lit(k), F.col(k))]).alias("metrics"),
-    )
-
-
-def write_stock_import(store: SnapshotStore, result: StockImport) -> dict[str, str]:
-    """Write the four changed catalogue tables (not committed yet)."""
-    s = result.sync
-    return {
-        "shop_product": store.write("shop_product", s.products_final.drop("_changed")),
-        "shop_product_skus": store.write("shop_product_skus", s.skus_final.drop("_changed")),
-        "shop_product_stocks": store.write("shop_product_stocks", s.stocks_final),
-        "shop_product_stocks_log": store.write("shop_product_stocks_log", s.log_final),
-    }
-
-
 STOCK_TABLE_COLUMNS = {
     "shop_product_stocks": ["sku_id", "stock_id", "product_id", "count"],
 }

@@ -531,7 +531,8 @@ def stock_sync_metrics(spark: SparkSession, base_dir: str, delivery_id: int | No
     if not r.applied:
         nulls = [(d,) + (None,) * 9]
         return spark.createDataFrame(nulls, _STOCK_METRICS_SCHEMA)
-    return cat.stock_metrics(r.sync).select(F.lit(d).cast("long").alias("delivery_id"), "*")
+    m = cat.stock_metrics(r.sync)
+    return spark.createDataFrame([(d, *[m[c] for c in _STOCK_METRIC_NAMES])], _STOCK_METRICS_SCHEMA)
 
 
 # ------------------------------------------------------------ reports

@@ -194,12 +194,12 @@ def approx_heavy_warehouses(spark: SparkSession, base_dir: str, threshold: float
     than a sketch here.
     """
     lines = FeedData(spark, base_dir).t.price_feed_lines
-    total = lines.agg(F.count("*").alias("_total"))
+    total = lines.count()
     g = lines.filter(F.col("stock_id_1c").isNotNull()).groupBy(fold("stock_id_1c").alias("stock_key")).agg(
         F.count("*").alias("_n")
     )
-    share = (F.col("_n") / F.col("_total")).cast("double")
-    return g.crossJoin(total).select("stock_key", share.alias("share_est")).filter(F.col("share_est") >= threshold)
+    share = (F.col("_n") / F.lit(max(total, 1))).cast("double")
+    return g.select("stock_key", share.alias("share_est")).filter(F.col("share_est") >= threshold)
 
 
 # ------------------------------------------------------------ stock feed

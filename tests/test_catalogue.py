@@ -35,7 +35,7 @@ def test_fused_equals_steps(spark, sf01):
             kept = fused.stocks.filter(~F.col("_pruned") & ~F.col("_deleted"))
             assert rows(kept, tcols) == rows(steps.stocks_final, tcols)
             m = cat.fused_metrics(fused.products, fused.skus, fused.stocks)
-            assert m == cat.stock_metrics(steps).first().asDict()
+            assert m == cat.stock_metrics(steps)
 
 
 def test_log_retention_boundary(spark):
