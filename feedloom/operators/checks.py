@@ -128,6 +128,9 @@ def verdicts(deliveries: DataFrame, counts: DataFrame, dups: DataFrame) -> DataF
         F.when(readable, valid).otherwise(F.lit(0)).alias("valid_records"),
         F.when(readable, rejected).otherwise(F.lit(0)).alias("rejected_records"),
         F.when(readable, violations).otherwise(F.lit(0)).alias("violations"),
+        # Valid records of the delivery's readable files (unreadable XML
+        # files yield no records at all).
+        valid.alias("readable_valid_records"),
         error_type.alias("error_type"),
         status.alias("status"),
         (known & error_type.isNull() & readable & (valid > 0)).alias("apply"),

@@ -358,7 +358,7 @@ def conform_to_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 def empty_feed_guard(spark: SparkSession, base_dir: str) -> DataFrame:
     data = FeedData(spark, base_dir)
     v = data.verdicts.filter(F.col("feed") != F.lit(UNKNOWN))
-    valid = F.when(F.col("readable"), F.col("valid_records")).otherwise(F.lit(0)).cast("long")
+    valid = F.col("readable_valid_records").cast("long")
     return v.select("delivery_id", "feed", valid.alias("valid_records"), (valid > 0).alias("apply"))
 
 
