@@ -69,5 +69,9 @@ def test_history_json_round_trip(spark):
     back = read_history(spark, path)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, history.collect()))
     assert read_history(spark, os.path.join(folder, "missing.json")).count() == 0
+    corrupt = os.path.join(folder, "corrupt.json")
+    with open(corrupt, "w", encoding="utf-8") as fh:
+        fh.write('[{"file": "prod_dop.xml", "status": ')  # made-up truncated export
+    assert read_history(spark, corrupt).count() == 0
     empty = spark.createDataFrame([], IMPORT_REPORTS)
     assert read_history(spark, write_history_json(empty, tempfile.mkdtemp(prefix="feedloom-empty-"))).count() == 0
