@@ -81,7 +81,10 @@ class FeedData:
         Skipped outright when the selected files include no raw XML."""
         xml = self._restrict(self.t.feed_xml)
         if self._file_ids is not None and xml.select("file_id").limit(1).count() == 0:
-            return self.spark.createDataFrame([], SCAN_SCHEMA)
+            # An empty frame the planner knows is empty (no scan, no shuffle).
+            return self.spark.range(0).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCAN_SCHEMA.fields]
+            )
         return scan_xml(xml).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
