@@ -34,3 +34,26 @@ def test_late_and_gaps_brute_force(spark, sf01):
         else:
             assert gaps[x["delivery_id"]] == (None, None)
     assert any(v[0] for v in late.values())
+
+
+def test_resent_deliveries_brute_force(spark, sf01):
+    from feedloom.plans import monitors
+    from feedloom.sources.tables import read_table
+
+    got = {r.delivery_id: (r.same_as, r.records) for r in monitors.resent_delivery_detection(spark, sf01).collect()}
+    files = read_table(spark, sf01, "feed_files").toPandas()
+    arrival = files.groupby("delivery_id")["received_at"].min()
+    expected = {}
+    for table in ("price_feed_lines", "stock_feed_lines"):
+        lines = read_table(spark, sf01, table).toPandas().merge(files[["file_id", "delivery_id"]], on="file_id")
+        lines = lines.sort_values(["file_id", "line_no"])
+        content = {
+            d: tuple(repr(tuple(r)) for r in g.drop(columns=["file_id", "delivery_id"]).itertuples(index=False))
+            for d, g in lines.groupby("delivery_id")
+        }
+        order = sorted(content, key=lambda d: (arrival[d], d))
+        for i, d in enumerate(order):
+            same = [e for e in order[:i] if content[e] == content[d]]
+            if same:
+                expected[d] = (same[0], len(content[d]))
+    assert got == expected
