@@ -57,3 +57,32 @@ def test_resent_deliveries_brute_force(spark, sf01):
             if same:
                 expected[d] = (same[0], len(content[d]))
     assert got == expected
+
+
+def test_price_change_events_brute_force(spark, sf01):
+    from feedloom.plans import monitors
+
+    data = FeedData(spark, sf01, feeds=("price",))
+    got = sorted(
+        (r.delivery_id, r.product_key, r.stock_key, r.old_price, r.new_price)
+        for r in monitors.price_change_events(spark, sf01).collect()
+    )
+
+    def fold(s):
+        return s.rstrip(" ").lower()
+
+    last = {(fold(r.product_id_1c), fold(r.stock_id_1c)): r.price for r in data.t.warehouses.collect()}
+    valid = data.price_valid.filter("error_field IS NULL").collect()
+    by_delivery = {}
+    for r in valid:
+        by_delivery.setdefault(r.delivery_id, []).append(r)
+    expected = []
+    for v in data.applied_in_order("price"):
+        for r in by_delivery.get(v["delivery_id"], []):
+            key = (fold(r.product_id_1c), fold(r.stock_id_1c))
+            old = last.get(key)
+            if old is None or old != r.price:
+                expected.append((v["delivery_id"], key[0], key[1], old, r.price))
+            last[key] = r.price
+    assert got == sorted(expected)
+    assert expected
