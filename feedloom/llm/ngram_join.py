@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from feedloom.llm import sketch
 from feedloom.llm.components import connected_components
 from feedloom.llm.tables import read, saved
 from feedloom.llm.words import SPACED_LOWER, hashed_words, mix, text_slices, window_hashes
@@ -125,27 +126,47 @@ def _keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """The n-gram sets of documents as binary columns, with a 128-bit digest."""
+def _profiles(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n_shingles, digest): the size of each set and 128 bits of it."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             found = list(ngram_sets(batch, "text", size))
             digest = [x.sum(dtype=np.uint64).tobytes() + mix(x).sum(dtype=np.uint64).tobytes() for x in found]
+            n = pa.array([len(x) for x in found], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), n, pa.array(digest, pa.binary())], ["doc_id", "n_shingles", "digest"]
+            )
+
+    return docs.select("doc_id", "text").mapInArrow(profiles, "doc_id long, n_shingles long, digest binary")
+
+
+def _sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
+    """The n-gram sets of the documents in ``clusters``, as binary columns. A
+    filter of fixed size finds nearly only those, so no other text is moved."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield sketch.partial_sketch(np.repeat(batch.column(0).to_numpy().astype(np.uint64), 2))
+
+    marks = sketch.merged_sketch(clusters.select("doc_id").mapInArrow(mark, sketch.SCHEMA))
+    bits = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.uint64)
+            batch = batch.filter(pa.array(sketch.may_repeat(bits.value, ids)))
+            found = list(ngram_sets(batch, "text", size))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    batch.column("cluster"),
                     pa.array([len(x) for x in found], pa.int64()),
-                    pa.array(digest, pa.binary()),
                     pa.array([x.tobytes() for x in found], pa.binary()),
                 ],
-                ["doc_id", "cluster", "n", "digest", "ngrams"],
+                ["doc_id", "n", "ngrams"],
             )
 
-    return docs.select("doc_id", "cluster", "text").mapInArrow(
-        sets, "doc_id long, cluster long, n long, digest binary, ngrams binary"
-    )
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, ngrams binary").join(clusters, "doc_id")
 
 
 def overlaps(rows: list[np.ndarray], pivots: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -220,24 +241,35 @@ def _compare(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """(node, component) for every document that links to another one: its
-    n-gram set has a Jaccard similarity of ``percent`` or more with the other's.
-    The component is the smallest doc_id that links reach.
+    """Every document with the number of its n-grams and its component.
 
-    Documents without words or without doc_id link with nothing. Rows that
-    repeat a doc_id count as one document with all their links.
+    Two documents link if their sets of ``size``-word n-grams have a Jaccard
+    similarity of ``percent`` or more; component_id is the smallest doc_id that
+    links reach, the document's own included. Documents without words (null
+    text too) or without doc_id link with nothing. Repeated rows come back as
+    often as they are there.
     """
-    docs = docs.where("doc_id is not null and text is not null")
-    first = F.min("doc_id").over(Window.partitionBy("key"))
-    shared = _keys(docs, size, percent).select(first.alias("a"), F.col("doc_id").alias("b"))
-    clusters = connected_components(shared.where("a != b"))
-    clusters = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    sets = saved(_sets(docs.join(clusters, "doc_id"), size))
+    profiles = saved(_profiles(docs, size))
+    # The first of all documents with equal sets stands for them.
+    some = profiles.where("n_shingles > 0 and doc_id is not null")
+    copies = saved(profiles.join(some.groupBy("digest").agg(F.min("doc_id").alias("original")), "digest", "left"))
+    found = _components(docs.where("doc_id is not null and text is not null"), copies, size, percent)
+    return copies.join(found.withColumnRenamed("node", "original"), "original", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "original", "doc_id").alias("component_id")
+    )
 
-    # Documents with equal sets link; the first of them stands for all.
-    same = sets.groupBy("digest").agg(F.min("doc_id").alias("b"))
-    links = saved(sets.select("digest", F.col("doc_id").alias("a")).join(same, "digest").where("a != b").select("a", "b"))
-    sets = sets.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_semi")
+
+def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, component) of all originals that link to another one."""
+    first = F.min("doc_id").over(Window.partitionBy("key"))
+    shared = _keys(docs, size, percent).select(first.alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
+    for end in ("a", "b"):
+        original = copies.where("original is not null").select(F.col("doc_id").alias(end), F.col("original").alias("to"))
+        shared = shared.join(original, end).drop(end).withColumnRenamed("to", end)
+    clusters = connected_components(shared)
+    clusters = saved(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
+    sets = saved(_sets(docs, clusters, size))
+    links = sets.sparkSession.createDataFrame([], "a long, b long")
 
     order = Window.partitionBy("cluster").orderBy("doc_id")
     waiting, done = sets.select("doc_id", "cluster", "n"), None
@@ -272,24 +304,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         )
 
 
-def ngram_counts(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id and n_shingles, the number of distinct n-grams of each text."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
-            n = [len(x) for x in ngram_sets(batch, "text", size)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64())], ["doc_id", "n_shingles"])
-
-    return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long")
-
-
 def ngram_jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the size of its set of 3-word shingles and the
     smallest doc_id that it reaches over links of 0.9 similarity or more."""
-    docs = read(spark, base_dir, "documents")
-    found = similar_documents(docs, size=3, percent=90)
-    return (
-        ngram_counts(docs, size=3)
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    )
+    return similar_documents(read(spark, base_dir, "documents"), size=3, percent=90)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from feedloom.llm import ngram_join
-from feedloom.llm.ngram_join import block_keys, ngram_counts, similar_documents
+from feedloom.llm.ngram_join import block_keys, similar_documents
 from tests.llm.corpora import documents, frame
 
 
@@ -27,8 +27,7 @@ def brute_force(rows, size, percent):
 def test_matches_brute_force(spark, monkeypatch, size, percent, pivots):
     monkeypatch.setattr(ngram_join, "PIVOTS", pivots)
     docs = frame(spark, documents(seed=percent, n=90))
-    found = {r["node"]: r["component"] for r in similar_documents(docs, size, percent).collect()}
-    got = {r["doc_id"]: (r["n_shingles"], found.get(r["doc_id"], r["doc_id"])) for r in ngram_counts(docs, size).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(docs, size, percent).collect()}
     want = brute_force([(r["doc_id"], r["text"]) for r in docs.collect()], size, percent)
     assert got == want
     assert sum(c != d for d, (_, c) in want.items()) > 10
@@ -48,6 +47,9 @@ def test_similar_sets_share_a_key(percent):
                 assert np.intersect1d(block_keys(one, percent), block_keys(other, percent)).size
 
 
-def test_empty_table(spark):
-    docs = spark.createDataFrame([], "doc_id long, text string")
-    assert similar_documents(docs).count() == 0
+def test_odd_rows(spark):
+    rows = [(4, "a b c"), (4, "a b c"), (2, "A b  c"), (None, "a b c"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"] or 0, r["component_id"]) for r in similar_documents(docs).collect())
+    assert got == [(0, 2), (2, 2), (4, 2), (4, 2), (9, 9)]
+    assert similar_documents(docs.limit(0)).count() == 0
