@@ -82,15 +82,12 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), _MULTIPLIER)]))
 
 
-def _hash_block(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Polynomial hash of each word ``data[start:end]``, mixed. Words are in
-    order and cover every non-zero byte of ``data``."""
-    letters = _BYTE_CODES[data[data != 0]]
-    length = end - start
+def hash_runs(codes: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Polynomial hash of each run of letters, mixed. ``codes`` has a random
+    number per letter, run after run."""
     first = np.cumsum(length) - length
-    place = np.arange(len(letters), dtype=np.int64) - np.repeat(first, length)
-    letters *= _powers(int(length.max()))[place]
-    return mix(np.add.reduceat(letters, first) + length.astype(np.uint64))
+    place = np.arange(len(codes), dtype=np.int64) - np.repeat(first, length)
+    return mix(np.add.reduceat(codes * _powers(int(length.max()))[place], first) + length.astype(np.uint64))
 
 
 def hashed_words(texts: pa.Array, table: np.ndarray) -> Words:
@@ -116,7 +113,7 @@ def hashed_words(texts: pa.Array, table: np.ndarray) -> Words:
         finish[:-1] &= ~inside[1:] | is_start[at + 1 : stop]
         start, end = np.flatnonzero(begins), np.flatnonzero(finish) + 1
         if len(start):
-            hashes.append(_hash_block(data, start, end))
+            hashes.append(hash_runs(_BYTE_CODES[data[inside]], end - start))
             starts.append(start + at)
             ends.append(end + at)
         at = stop
