@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +15,30 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder that the session
-    names in ``spark.checkpoint.dir``, where a lost executor can't take it
-    along. A local session without that setting gets a temporary folder."""
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``, where a
+    lost executor can't take results along. A local session without that
+    setting gets a temporary folder."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         try:
-            root = checkpoint_root(df.sparkSession)
+            root = checkpoint_root(spark)
         except RuntimeError:
             if not context.master.startswith("local["):
                 raise
             root = tempfile.mkdtemp(prefix="feedloom-")
         context.setCheckpointDir(root)
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it until nothing uses it any more."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of its own in the shared folder."""
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
