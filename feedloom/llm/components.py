@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seen = state
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = saved(small.union(smallest.select("a", F.col("m").alias("b"))).where("a != b").distinct())

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedloom.llm import sketch
 from feedloom.llm.components import connected_components
-from feedloom.llm.tables import read, saved
+from feedloom.llm.tables import read, saved, written
 from feedloom.llm.words import SPACED_LOWER, hashed_words, mix, text_slices, window_hashes
 
 # N-grams that one task compares at a time: of the pivots, and of the others.
@@ -194,52 +194,71 @@ def overlaps(rows: list[np.ndarray], pivots: list[np.ndarray], width: int = 4096
     return out.astype(np.int64)
 
 
-def links_to_pivots(rows: pa.Table, pivots: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links between documents and pivots, as few as keep them connected."""
-    sets = [[np.frombuffer(x.as_py(), np.uint64) for x in t.column("ngrams")] for t in (rows, pivots)]
-    ids = [t.column("doc_id").to_pylist() for t in (rows, pivots)]
-    size = [np.array([len(x) for x in s]) for s in sets]
-    group = list(range(len(sets[1])))
+def _root(parent: dict[int, int], x: int) -> int:
+    while parent.setdefault(x, x) != x:
+        parent[x] = x = parent[parent[x]]
+    return x
+
 
-    def root(i: int) -> int:
-        while group[i] != i:
-            group[i] = i = group[group[i]]
-        return i
+def join_to_pivots(rows: pa.Table, pivots: pa.Table, percent: int) -> tuple[list[tuple], list[tuple]]:
+    """Compare documents with pivots. Both have doc_id, group and ngrams; the
+    group is null for documents that link to nothing so far.
 
-    out = []
-    for at in range(0, len(sets[0]), 1024):
+    Returns (doc_id, group) for each document that links to a pivot, and pairs
+    of groups that turned out to be connected, as few as say so.
+    """
+    sets = [[np.frombuffer(x.as_py(), np.uint64) for x in t.column("ngrams")] for t in (rows, pivots)]
+    size = [np.array([len(x) for x in s]) for s in sets]
+    ids, group = rows.column("doc_id").to_pylist(), rows.column("group").to_pylist()
+    to = pivots.column("group").to_pylist()
+    parent: dict[int, int] = {}
+    members, pairs = [], []
+    for at in range(0, len(ids), 1024):
         common = overlaps(sets[0][at : at + 1024], sets[1])
         union = size[0][at : at + 1024, None] + size[1][None, :] - common
         for i, linked in enumerate(100 * common >= percent * union, start=at):
-            first = -1
-            for j in np.flatnonzero(linked):
-                if first < 0 or root(first) != root(j):
-                    out.append((ids[0][i], ids[1][j]))
-                    if first >= 0:
-                        group[root(j)] = root(first)
-                    first = j if first < 0 else first
-    return out
-
-
-def _compare(sets: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the documents of each cluster and its pivots."""
-    parts = sets.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
-    rows = sets.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    copies = pivots.join(parts, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            found = [to[j] for j in np.flatnonzero(linked)]
+            if found:
+                members.append((ids[i], found[0]))
+                for other in [*found[1:], *([] if group[i] is None else [group[i]])]:
+                    if (a := _root(parent, other)) != (b := _root(parent, found[0])):
+                        parent[a] = b
+                        pairs.append((other, found[0]))
+    return members, pairs
+
+
+def _compare(rows: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Run ``join_to_pivots`` on every cluster, in parts of bounded size.
+    Returns cluster, doc_id (null for pairs of groups), group and other."""
+    parts = rows.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = links_to_pivots(left, right, percent) if left.num_rows and right.num_rows else []
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+        members, pairs = join_to_pivots(left, right, percent) if left.num_rows and right.num_rows else ([], [])
+        found = [(doc, group, None) for doc, group in members] + [(None, a, b) for a, b in pairs]
+        columns = list(zip(*found)) or [[], [], []]
+        cluster = [left.column("cluster")[0].as_py()] * len(found) if found else []
+        return pa.table([pa.array(c, pa.int64()) for c in (cluster, *columns)], names=["cluster", "doc_id", "group", "other"])
 
-    columns = ["cluster", "part", "doc_id", "ngrams"]
+    columns = ["cluster", "part", "doc_id", "group", "ngrams"]
     return (
-        rows.select(columns)
-        .groupBy("cluster", "part")
-        .cogroup(copies.select(columns).toDF(*columns).groupBy("cluster", "part"))
-        .applyInArrow(compare, "a long, b long")
+        rows.join(parts, "cluster").withColumn("part", own).select(columns).groupBy("cluster", "part")
+        .cogroup(pivots.join(parts, "cluster").withColumn("part", every).select(columns).toDF(*columns).groupBy("cluster", "part"))
+        .applyInArrow(compare, "cluster long, doc_id long, group long, other long")
     )
 
 
+def _merge_groups(pairs: pa.Table) -> pa.Table:
+    """The new name of each group of a cluster. There are no more groups than
+    pivots, so this stays small however large the cluster is."""
+    parent: dict[int, int] = {}
+    for a, b in zip(pairs.column("group").to_pylist(), pairs.column("other").to_pylist()):
+        parent[_root(parent, a)] = _root(parent, b)
+    names = [(group, _root(parent, group)) for group in list(parent)]
+    return pa.table({"group": pa.array([x for x, _ in names], pa.int64()), "name": pa.array([x for _, x in names], pa.int64())})
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Every document with the number of its n-grams and its component.
 
@@ -269,39 +288,48 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
     clusters = connected_components(shared)
     clusters = saved(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
     sets = saved(_sets(docs, clusters, size))
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
 
+    # Per document: the group that links put it in so far (null for none), and
+    # whether it was a pivot and so has been compared with its whole cluster.
+    state = sets.select("doc_id", "cluster", "n", F.lit(None).cast("long").alias("group"), F.lit(False).alias("pivot"))
     order = Window.partitionBy("cluster").orderBy("doc_id")
-    waiting, done = sets.select("doc_id", "cluster", "n"), None
     while True:
+        # Documents that were never pivots can only miss a link if they are
+        # outside their cluster's largest group.
+        sizes = state.where("group is not null").groupBy("cluster", "group").count().groupBy("cluster")
+        largest = sizes.agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+        waiting = state.where("not pivot").join(largest, "cluster", "left").where("not (group <=> largest) or largest is null")
         pivots = saved(
             waiting.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= PIVOTS)
             .withColumn("before", F.sum("n").over(order) - F.col("n"))
             .where(F.col("before") < PIVOT_NGRAMS)
-            .select("doc_id", "cluster")
+            .select("doc_id", "cluster", F.coalesce("group", "doc_id").alias("group"))
         )
         if pivots.isEmpty():
-            return connected_components(links)
-        busy = sets.join(pivots.select("cluster").distinct(), "cluster", "left_semi")
-        chosen = sets.join(pivots.select("doc_id"), "doc_id", "left_semi")
-        links = saved(links.union(_compare(busy, chosen, percent)))
-        done = pivots if done is None else done.union(pivots)
-        # Documents that were never pivots can only miss a link if they are
-        # outside their cluster's largest component.
-        state = (
-            sets.select("doc_id", "cluster", "n")
-            .join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
-        )
-        sizes = state.groupBy("cluster", "component").count()
-        largest = sizes.groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-        waiting = (
-            state.join(done.select("doc_id"), "doc_id", "left_anti")
-            .join(largest, "cluster")
-            .where("component != largest")
-            .select("doc_id", "cluster", "n")
+            break
+        busy = state.join(pivots.select("cluster").distinct(), "cluster", "left_semi").select("doc_id", "group")
+        found = saved(_compare(sets.join(busy, "doc_id"), sets.drop("cluster").join(pivots, "doc_id"), percent))
+        members = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("group").alias("new"))
+        names = found.where("doc_id is null").select("cluster", "group", "other").distinct()
+        names = names.groupBy("cluster").applyInArrow(_merge_groups, "group long, name long")
+        chosen = pivots.select("doc_id", F.lit(True).alias("chosen")).distinct()
+        state = written(
+            state.join(members, "doc_id", "left")
+            .join(chosen, "doc_id", "left")
+            .withColumn("group", F.coalesce("new", "group"))
+            .join(names, "group", "left")
+            .select(
+                "doc_id",
+                "cluster",
+                "n",
+                F.coalesce("name", "group").alias("group"),
+                (F.col("pivot") | F.coalesce("chosen", F.lit(False))).alias("pivot"),
+            ),
+            "groups",
         )
+    grouped = state.where("group is not null").select(F.col("doc_id").alias("node"), "group")
+    return grouped.join(grouped.groupBy("group").agg(F.min("node").alias("component")), "group").select("node", "component")
 
 
 def ngram_jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def brute_force(rows, size, percent):
     return {d: (len(s), component[d]) for d, s in sets.items()}
 
 
-@pytest.mark.parametrize("size, percent, pivots", [(3, 90, 256), (5, 80, 2), (1, 60, 3)])
+@pytest.mark.parametrize("size, percent, pivots", [(3, 90, 256), (5, 80, 8), (1, 70, 24)])
 def test_matches_brute_force(spark, monkeypatch, size, percent, pivots):
     monkeypatch.setattr(ngram_join, "PIVOTS", pivots)
     docs = frame(spark, documents(seed=percent, n=90))
