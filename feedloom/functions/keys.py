@@ -20,7 +20,7 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_trailing_spaces(c: str | Column) -> Column:
-    return F.regexp_replace(_col(c), " +$", "")
+    return F.rtrim(_col(c))
 
 
 def fold(c: str | Column) -> Column:

@@ -20,6 +20,7 @@ OVERFLOW = "overflow"
 # an optional exponent. Python-only forms (NaN, Infinity, 1_000) and comma
 # decimals do not match.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+ZERO_PATTERN = r"^[+-]?(0+(\.0*)?|\.0+)[eE]"
 
 # ISO calendar date, optionally with a time (T or one space), seconds and a
 # fraction, and then Z or a numeric offset. Field ranges are checked here;
@@ -101,6 +102,13 @@ def parse_date(c: str | Column) -> tuple[Column, Column]:
     return F.when(~blank, parsed), code
 
 
+def _wide(s: Column, scale: int) -> Column:
+    """The number rounded to ``scale`` places, null beyond 38 digits. The cast
+    alone gives null for a zero with a large exponent."""
+    zero = F.when(s.rlike(ZERO_PATTERN), F.lit(0).cast(f"decimal(38,{scale})"))
+    return F.coalesce(s.try_cast(f"decimal(38,{scale})"), zero)
+
+
 def parse_decimal(
     c: str | Column, scale: int, int_digits: int, missing_if_empty: bool = False
 ) -> tuple[Column, Column]:
@@ -112,7 +120,7 @@ def parse_decimal(
     """
     c = _col(c)
     s = strip(c)
-    wide = s.try_cast(f"decimal(38,{scale})")
+    wide = _wide(s, scale)
     limit = F.lit(10**int_digits).cast(f"decimal(38,{scale})")
     absent = c.isNull() | (c == F.lit("")) if missing_if_empty else c.isNull()
     code = (
@@ -178,7 +186,7 @@ def stage_parse_decimal(c: str, scale: int) -> list[Column]:
     s = F.col(f"_s_{c}")
     return [
         s.rlike(NUMBER_PATTERN).alias(f"_n_{c}"),
-        s.try_cast(f"decimal(38,{scale})").alias(f"_w_{c}"),
+        _wide(s, scale).alias(f"_w_{c}"),
     ]
 
 

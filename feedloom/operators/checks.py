@@ -126,7 +126,7 @@ def verdicts(deliveries: DataFrame, counts: DataFrame, dups: DataFrame) -> DataF
     return d.select(
         *deliveries.columns,
         F.when(readable, valid).otherwise(F.lit(0)).alias("valid_records"),
-        F.when(readable, rejected).otherwise(F.lit(0)).alias("rejected_records"),
+        rejected.alias("rejected_records"),
         F.when(readable, violations).otherwise(F.lit(0)).alias("violations"),
         # Valid records of the delivery's readable files (unreadable XML
         # files yield no records at all).

@@ -11,34 +11,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.functions.keys import fold
 from feedloom.operators import checks, deliveries as dl, validate as va
+from feedloom.session import new_workspace
 from feedloom.sources.tables import Tables
 from feedloom.sources.xml_scan import SCAN_SCHEMA, scan_xml
 
 
-# Metadata frames (one row per file or delivery) up to this size are kept as
-# local tables on the driver; larger ones are persisted on the executors.
-LOCAL_METADATA_ROWS = 100_000
-
-
-def localize(df: DataFrame, max_rows: int = LOCAL_METADATA_ROWS) -> DataFrame:
-    """Compute a metadata frame once and keep the result.
-
-    Small results become a local relation (cheap to broadcast, never
-    recomputed); past ``max_rows`` the frame is persisted instead, so the
-    driver never holds more than a bounded table.
-    """
-    head = df.limit(max_rows + 1).collect()
-    if len(head) <= max_rows:
-        # Size checked above, so joins may broadcast it.
-        return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class FeedData:
     def __init__(
         self,
@@ -55,6 +36,7 @@ class FeedData:
         self.feeds = tuple(feeds)
         self.delivery_ids = delivery_ids
         self._file_ids: list[int] | None = None
+        self._workspace = new_workspace(spark, "staged")
         if delivery_ids is not None:
             rows = (
                 self.t.feed_files.filter(F.col("delivery_id").isin(delivery_ids))
@@ -63,6 +45,14 @@ class FeedData:
             )
             self._file_ids = sorted(r[0] for r in rows)
 
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once: write it to this job's own folder and read it
+        back. Nothing is shared with other jobs, which see the inbox afresh, and
+        Spark knows the table's size when it chooses a join."""
+        path = f"{self._workspace}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     # ------------------------------------------------------------ inputs
 
     def _restrict(self, df: DataFrame) -> DataFrame:
@@ -76,7 +66,7 @@ class FeedData:
 
     @cached_property
     def scan(self) -> DataFrame:
-        """Expat scan of the raw XML files, persisted: it feeds verdicts,
+        """Expat scan of the raw XML files, staged: it feeds verdicts,
         headers and records, and parsing is the costliest step per byte.
         Skipped outright when the selected files include no raw XML."""
         xml = self._restrict(self.t.feed_xml)
@@ -85,15 +75,15 @@ class FeedData:
             return self.spark.range(0).select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in SCAN_SCHEMA.fields]
             )
-        return scan_xml(xml).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._staged("scan", scan_xml(xml))
 
     @cached_property
     def facts(self) -> DataFrame:
-        return localize(dl.file_facts(self.files, self.scan))
+        return self._staged("facts", dl.file_facts(self.files, self.scan))
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return localize(dl.deliveries(self.facts))
+        return self._staged("deliveries", dl.deliveries(self.facts))
 
     def files_of(self, feed: str) -> DataFrame:
         return self.facts.filter(F.col("feed") == F.lit(feed)).select("file_id")
@@ -121,38 +111,29 @@ class FeedData:
         return va.xml_flag_records(self.scan, self.files_of(dl.FLAG))
 
     # Validated records feed the verdicts, the quarantine, the reports and the
-    # staged rows; they are persisted (memory, spilling to disk) so each
+    # staged rows; they are written once so each
     # record is parsed and checked once per job.
 
     @cached_property
     def price_valid(self) -> DataFrame:
         v = va.validate_price(self.price_lines)
         out = self._with_delivery(v.select("*", va.price_violation(v).alias("violation")))
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._staged("price", out)
 
     @cached_property
     def flag_valid(self) -> DataFrame:
         v = va.validate_flags(self.flag_lines)
         out = self._with_delivery(v.select("*", va.flag_violation().alias("violation")))
-        return out.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._staged("flags", out)
 
     @cached_property
     def stock_valid(self) -> DataFrame:
-        return self._with_delivery(va.validate_stock(self.stock_lines)).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._staged("stock", self._with_delivery(va.validate_stock(self.stock_lines)))
 
     @cached_property
     def stock_entries(self) -> DataFrame:
-        return (
-            va.stock_entries(self.stock_valid)
-            .join(self.facts.select("file_id", "delivery_id"), "file_id")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-
-    def release(self) -> None:
-        """Drop the persisted intermediate frames of this data folder."""
-        for name in ("scan", "price_valid", "flag_valid", "stock_valid", "stock_entries"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        entries = va.stock_entries(self.stock_valid)
+        return self._staged("entries", entries.join(self.facts.select("file_id", "delivery_id"), "file_id"))
 
     # ----------------------------------------------------------- checks
 
@@ -176,7 +157,7 @@ class FeedData:
         table: it is metadata (one row per delivery), and every later step
         that branches on it would otherwise re-run validation."""
         counts = checks.record_counts(list(self.validated().values()))
-        return localize(checks.verdicts(self.deliveries, counts, self.duplicate_keys))
+        return self._staged("verdicts", checks.verdicts(self.deliveries, counts, self.duplicate_keys))
 
     def applied(self, feed: str) -> DataFrame:
         """Deliveries of ``feed`` that change tables, with ``seq`` = arrival rank."""

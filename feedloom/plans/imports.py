@@ -123,7 +123,7 @@ def failure_messages(data: FeedData) -> DataFrame:
 def arrival_time(data: FeedData, delivery_id: int) -> Column:
     """The delivery's arrival, used as the run time of a one-delivery import."""
     row = data.deliveries.filter(F.col("delivery_id") == F.lit(delivery_id)).select("arrival").first()
-    return F.lit(row[0]).cast("timestamp")
+    return F.lit(row[0] if row else None).cast("timestamp")
 
 
 def local_time(ts: Column) -> Column:

@@ -5,6 +5,8 @@ Each takes ``(spark, base_dir)``; parameters have data-derived defaults.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedloom.functions.keys import fold
@@ -157,8 +159,8 @@ def price_jump_outliers(spark: SparkSession, base_dir: str, factor: float = 3.0)
     )
     j = v.join(stored, ["k0", "k1"])
     p, s = F.col("price"), F.col("stored_price")
-    f = F.lit(factor).cast("double")
-    jump = (p <= 0) | (p.cast("double") > f * s.cast("double")) | (p.cast("double") < s.cast("double") / f)
+    f = F.lit(Decimal(str(factor)))  # exact, so that exactly ``factor`` times is no jump
+    jump = (p <= 0) | (p > f * s) | (p * f < s)
     return j.filter(jump).select(
         "delivery_id", "file_id", "line_no", "product_id_1c", "stock_id_1c", "stored_price",
         F.col("price").alias("new_price"), (p.cast("double") / s.cast("double")).alias("ratio"),

@@ -11,6 +11,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one named table from ``base_dir`` with its explicit schema.
 
@@ -18,6 +23,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     and the column order always matches the schema.
     """
     schema = TABLES[name]
+    if name == "import_reports" and not _exists(spark, table_path(base_dir, name)):
+        return spark.createDataFrame([], schema)  # no run has been reported yet
     df = spark.read.schema(schema).parquet(table_path(base_dir, name))
     return df.select(*schema.fieldNames())
 

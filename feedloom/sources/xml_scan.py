@@ -99,6 +99,8 @@ class _FileScan:
         self.count = 0
         self.current: dict | None = None
         self.line_depth = -1
+        # Records around the current one, when records are nested.
+        self.outer: list[tuple[dict | None, int, bool]] = []
         self.export_date: str | None = None
         self.seen_header = False
         self.texts: dict[str, str | None] = {DELETE_TAG: None, RESET_TAG: None}
@@ -116,6 +118,8 @@ class _FileScan:
         self.stack.append(name)
         if name == RECORD_TAG:
             self.count += 1
+            self.outer.append((self.current, self.line_depth, self.stocks_open))
+            self.stocks_open = False
             self.current = {
                 "file_id": self.file_id,
                 "kind": "line",
@@ -153,8 +157,7 @@ class _FileScan:
         if self.current is not None:
             if depth == self.line_depth:
                 self.records.append(self.current)
-                self.current = None
-                self.line_depth = -1
+                self.current, self.line_depth, self.stocks_open = self.outer.pop()
             elif depth == self.line_depth + 1 and name == STOCKS_TAG:
                 self.stocks_open = False
 
