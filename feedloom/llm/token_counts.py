@@ -22,7 +22,7 @@ SPACE = "▁"
 _WORD = re.compile(f"{SPACE}[^{SPACE}]*")
 # What an unknown character scores below the worst entry.
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 18
 
 
 def vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -51,10 +51,12 @@ def word_counter(entries: list[tuple[str, float]]) -> Callable[[str], int]:
         best: list[tuple[float, int, bool] | None] = [(0.0, 0, False), *[None] * len(word)]
         for at, found in enumerate(starts):
             total, tokens, after_unknown = best[at]
+            known = False
             for length, score in found:
+                known = known or length == 1
                 if best[at + length] is None or total + score > best[at + length][0]:
                     best[at + length] = (total + score, tokens + 1, False)
-            if not any(length == 1 for length, _ in found):
+            if not known:
                 if best[at + 1] is None or total + unknown > best[at + 1][0]:
                     # Neighbouring unknown characters are one token.
                     best[at + 1] = (total + unknown, tokens + (not after_unknown), True)
@@ -76,11 +78,17 @@ def text_counter(entries: list[tuple[str, float]]) -> Callable[[str | None], int
     return total
 
 
+@lru_cache(maxsize=1)
+def model_counter(model_file: str) -> Callable[[str | None], int]:
+    """Kept with its known words for all tasks of a Python worker."""
+    return text_counter(vocabulary(model_file))
+
+
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, n_tokens) for every row of ``docs``."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = text_counter(vocabulary(model_file))
+        total = model_counter(model_file)
         for batch in batches:
             n = [total(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
