@@ -32,13 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it until nothing uses it any more."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once. As a Parquet table its size is known, so Spark reads
+    small steps in few tasks and joins them without a shuffle."""
+    return written(df, "step")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table of its own in the shared folder."""
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
