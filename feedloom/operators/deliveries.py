@@ -185,3 +185,32 @@ def export_timestamp(c: str | Column) -> Column:
         ok & day.isNotNull(),
         F.concat(date_part, F.lit(" "), clock).try_cast("timestamp_ntz"),
     )
+
+
+def delivery_progress(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """Announced against landed files, one row per delivery of either side.
+
+    A delivery is complete when all its announced files have landed, at the
+    moment the last of them did; files nobody announced play no part. A file
+    reported more than once counts once, at its earliest arrival.
+    """
+    key = ["delivery_id", "file_id"]
+    files = manifest.select(*key).distinct().withColumn("announced", F.lit(True)).join(
+        landed.groupBy(*key).agg(F.min("received_at").alias("received_at")), key, "full"
+    )
+    here = F.col("announced") & F.col("received_at").isNotNull()
+    counts = files.groupBy("delivery_id").agg(
+        F.count("announced").alias("expected_files"),
+        F.count_if(here).alias("landed_files"),
+        F.count_if(F.col("announced").isNull()).alias("unannounced_files"),
+        F.max(F.when(here, F.col("received_at"))).alias("last"),
+    )
+    complete = (F.col("expected_files") > 0) & (F.col("expected_files") == F.col("landed_files"))
+    return counts.withColumn("complete", complete).select(
+        "delivery_id",
+        "expected_files",
+        "landed_files",
+        "unannounced_files",
+        "complete",
+        F.when(F.col("complete"), F.col("last")).alias("complete_at"),
+    )

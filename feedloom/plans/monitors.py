@@ -285,6 +285,16 @@ def top_moved_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.top_moved_products(FeedData(spark, base_dir).t.shop_product_stocks_log)
 
 
+def stock_as_of(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    """Stock at a past moment; by default when the month of the last logged
+    movement began."""
+    t = FeedData(spark, base_dir).t
+    if as_of is None:
+        last = t.shop_product_stocks_log.agg(F.max("datetime").alias("last"))
+        as_of = last.select(F.trunc(F.to_date("last"), "month").cast("string")).first()[0]
+    return audits.stock_as_of(t.shop_product_stocks, t.shop_product_stocks_log, F.lit(as_of).cast("timestamp_ntz"))
+
+
 # ------------------------------------------------------------ history
 
 

@@ -708,6 +708,46 @@ SELECT CAST(timezone('UTC', f.received_at) AS DATE) AS day,
   CAST(coalesce(sum(r.n), 0) AS BIGINT) AS records
 FROM feed_files f LEFT JOIN r USING (file_id) WHERE f.file_name LIKE '%.xml' GROUP BY 1, 2"""
 
+DELIVERY_MANIFEST = """
+WITH landed AS (
+    SELECT delivery_id, file_id, min(received_at) AS received_at
+    FROM (SELECT delivery_id, file_id, received_at FROM feed_files
+          UNION ALL SELECT delivery_id, file_id, received_at FROM feed_shards)
+    GROUP BY ALL
+), per AS (
+    SELECT delivery_id,
+        (SELECT count(DISTINCT file_id) FROM feed_manifest m WHERE m.delivery_id = d.delivery_id) AS expected_files,
+        (SELECT count(*) FROM landed l WHERE l.delivery_id = d.delivery_id
+            AND (l.delivery_id, l.file_id) IN (SELECT (delivery_id, file_id) FROM feed_manifest)) AS landed_files,
+        (SELECT count(*) FROM landed l WHERE l.delivery_id = d.delivery_id) AS all_landed,
+        (SELECT max(received_at) FROM landed l WHERE l.delivery_id = d.delivery_id
+            AND (l.delivery_id, l.file_id) IN (SELECT (delivery_id, file_id) FROM feed_manifest)) AS last
+    FROM (SELECT delivery_id FROM feed_manifest UNION SELECT delivery_id FROM landed) d
+)
+SELECT delivery_id, expected_files, landed_files, all_landed - landed_files AS unannounced_files,
+    expected_files > 0 AND expected_files = landed_files AS complete,
+    CASE WHEN expected_files > 0 AND expected_files = landed_files THEN last END AS complete_at
+FROM per
+"""
+
+STOCK_AS_OF = """
+WITH moment AS (
+    SELECT date_trunc('month', max(datetime))::TIMESTAMP AS as_of FROM shop_product_stocks_log
+), later AS (
+    SELECT sku_id, stock_id, sum(diff_count) AS moved
+    FROM (SELECT DISTINCT * FROM shop_product_stocks_log), moment
+    WHERE datetime > as_of GROUP BY ALL
+), pairs AS (
+    SELECT sku_id, stock_id FROM shop_product_stocks
+    UNION SELECT sku_id, stock_id FROM shop_product_stocks_log
+)
+SELECT as_of, sku_id, stock_id,
+    (coalesce(s.count, 0) - coalesce(moved, 0))::DECIMAL(26,3) AS count
+FROM pairs CROSS JOIN moment
+LEFT JOIN shop_product_stocks s USING (sku_id, stock_id)
+LEFT JOIN later USING (sku_id, stock_id)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "validate_price_feed": VALIDATE_PRICE_FEED,
     "required_fields": REQUIRED_FIELDS,
@@ -758,4 +798,6 @@ REFERENCE_SQL: dict[str, str] = {
     "feed_routing": FEED_ROUTING,
     "delivery_shard_consistency": DELIVERY_SHARD_CONSISTENCY,
     "feed_volume_by_day": FEED_VOLUME_BY_DAY,
+    "delivery_manifest": DELIVERY_MANIFEST,
+    "stock_as_of": STOCK_AS_OF,
 }

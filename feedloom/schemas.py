@@ -35,6 +35,17 @@ FEED_FILES = struct(
 
 FEED_XML = struct(("file_id", L), ("content", T.BinaryType()))
 
+FEED_SHARDS = struct(
+    ("file_id", L),
+    ("delivery_id", L),
+    ("file_name", S),
+    ("received_at", T.TimestampType()),
+    ("content", T.BinaryType()),
+)
+
+# The files each delivery was announced to consist of.
+FEED_MANIFEST = struct(("file_id", L), ("delivery_id", L))
+
 PRICE_FEED_LINES = struct(
     ("file_id", L),
     ("line_no", L),
@@ -139,6 +150,8 @@ REPORT_COLUMNS = [f.name for f in IMPORT_REPORTS.fields]
 TABLES: dict[str, T.StructType] = {
     "feed_files": FEED_FILES,
     "feed_xml": FEED_XML,
+    "feed_shards": FEED_SHARDS,
+    "feed_manifest": FEED_MANIFEST,
     "price_feed_lines": PRICE_FEED_LINES,
     "stock_feed_lines": STOCK_FEED_LINES,
     "tbl_prod_dop": TBL_PROD_DOP,

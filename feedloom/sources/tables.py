@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.schemas import TABLES
 
+# Tables that are empty until something is reported or announced.
+OPTIONAL = ("import_reports", "feed_manifest")
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -23,8 +26,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     and the column order always matches the schema.
     """
     schema = TABLES[name]
-    if name == "import_reports" and not _exists(spark, table_path(base_dir, name)):
-        return spark.createDataFrame([], schema)  # no run has been reported yet
+    if name in OPTIONAL and not _exists(spark, table_path(base_dir, name)):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(table_path(base_dir, name))
     return df.select(*schema.fieldNames())
 

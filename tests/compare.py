@@ -12,7 +12,7 @@ import duckdb
 TABLE_NAMES = [
     "feed_files", "feed_xml", "price_feed_lines", "stock_feed_lines", "tbl_prod_dop", "warehouses",
     "shop_stock", "shop_product", "shop_product_skus", "shop_product_stocks", "shop_product_stocks_log",
-    "import_reports",
+    "import_reports", "feed_shards", "feed_manifest",
 ]
 
 

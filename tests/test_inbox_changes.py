@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from feedloom.functions.keys import fold
 from feedloom.functions.parsing import parse_decimal
 from feedloom.plans import jobs
+from feedloom.plans.inbox import run_inbox
 from feedloom.schemas import TABLES
+from feedloom.sources.snapshots import SnapshotStore
 from feedloom.sources.xml_scan import scan_xml, xml_records
+from feedloom.streaming.inbox import stream_inbox
 
 # Documents made up for the test.
 DOCUMENT = '<export><line id_1c="{}" it_ya="true"/></export>'
 ARRIVAL = dt.datetime(2026, 10, 25, 0, 30, tzinfo=dt.timezone.utc)
 
 
-def deliver(spark, folder, number):
-    """Land one flag delivery; the files are written without Spark."""
+def deliver(spark, folder, number, delivery=None):
+    """Land one file of a flag delivery; the files are written without Spark."""
     content = DOCUMENT.format(f"id-{number}").encode()
-    file = (number, number, "prod_dop.xml", ARRIVAL + dt.timedelta(hours=number), len(content), None, None)
+    file = (number, delivery or number, "prod_dop.xml", ARRIVAL + dt.timedelta(hours=number), len(content), None, None)
     for name, row in (("feed_files", file), ("feed_xml", (number, content))):
         table = spark.createDataFrame([row], TABLES[name]).toArrow()
         pq.write_table(table, f"{folder}/{name}.parquet/{number}.parquet")
@@ -43,6 +46,33 @@ def test_a_later_run_sees_new_files(spark, empty_inbox):
         assert found == {n: ("success", 1) for n in range(1, number + 1)}
 
 
+def ledger(df):
+    return sorted(tuple(r) for r in df.collect()) if df is not None else []
+
+
+@pytest.mark.parametrize("settle, drain", [(0, True), (0, False), (7200, True)])
+def test_files_of_a_delivery_land_in_several_runs(spark, empty_inbox, tmp_path_factory, settle, drain):
+    store = SnapshotStore(spark, str(tmp_path_factory.mktemp("tables")))
+    checkpoint = str(tmp_path_factory.mktemp("checkpoint"))
+    announced = spark.createDataFrame([(1, 10), (4, 10), (2, 20)], TABLES["feed_manifest"])
+    announced.write.mode("append").parquet(f"{empty_inbox}/feed_manifest.parquet")
+
+    def run():
+        return ledger(stream_inbox(spark, empty_inbox, store, checkpoint, settle, drain))
+
+    deliver(spark, empty_inbox, 1, delivery=10)
+    deliver(spark, empty_inbox, 2, delivery=20)
+    # Delivery 20 is complete, but 10 came first and still waits for a file.
+    assert [r[0] for r in run()] == ([10, 20] if drain else [])
+    deliver(spark, empty_inbox, 4, delivery=10)
+    deliver(spark, empty_inbox, 3, delivery=30)
+    batch = run_inbox(spark, empty_inbox, SnapshotStore(spark, str(tmp_path_factory.mktemp("batch"))))
+    assert run() == ledger(batch.ledger)
+    assert run() == ledger(batch.ledger)
+    assert ledger(store.current("tbl_prod_dop")) == ledger(batch.tables["tbl_prod_dop"])
+    assert store.current("tbl_prod_dop").count() == 4
+
+
 def test_first_runs(spark, empty_inbox):
     assert jobs.run_history_read(spark, empty_inbox).count() == 0
     for job in (jobs.price_feed_import, jobs.flag_feed_import):
