@@ -9,10 +9,13 @@ computing, and bounds that follow from the set sizes find them:
    are dealt into more than d blocks, the two rows are equal in some block.
    Each document therefore gets a key per block, and only documents that share
    a key can link. Common passages don't matter: a block must agree in full.
-2. Documents that share keys form clusters. Within a cluster the product is
-   computed in blocks against a bounded set of pivot documents, which adds up
-   the overlaps; pairs below the size bound are dropped.
-3. Documents that pivots already joined need no further comparison with each
+2. Documents that share keys may still have only common passages in common.
+   Similar sets also share one of their rarest n-grams, in any order of rarity
+   that is the same for all documents. Those that do form clusters.
+3. Within a cluster the product is computed in blocks against a bounded set of
+   pivot documents, which adds up the overlaps; pairs below the size bound are
+   dropped.
+4. Documents that pivots already joined need no further comparison with each
    other. Those outside the cluster's largest component become pivots in
    turn, until no link can be missing.
 
@@ -38,6 +41,8 @@ from feedloom.llm.words import SPACED_LOWER, hashed_words, mix, text_slices, win
 PIVOT_NGRAMS = 1 << 20
 BLOCK_NGRAMS = 1 << 21
 PIVOTS = 256
+# N-grams that this many documents have count as common, those of one as unique.
+COMMON = 8
 # After so many levels of dealing anew, empty blocks count as equal.
 LEVELS = 8
 
@@ -99,33 +104,77 @@ def block_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, doc_id). Documents of a batch that share a key are linked by a key
-    of their own instead, so a key with very many documents stays small."""
+def _keyed(ids: np.ndarray, found: list[np.ndarray]) -> pa.RecordBatch:
+    """(key, doc_id) for the keys ``found`` per document. Documents of a batch
+    that share a key are linked by a key of their own instead, so a key with
+    very many documents stays small."""
+    doc = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    key, first, group = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
+    first = doc[first]
+    pairs = np.unique((first[group] * len(found) + doc)[first[group] != doc])
+    pairs = np.divmod(pairs, max(1, len(found)))
+    link = mix(ids[pairs[0]].astype(np.uint64)) ^ mix(ids[pairs[1]].astype(np.uint64) + np.uint64(1))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate([key, link, link]).view(np.int64)),
+            pa.array(np.concatenate([ids[first], ids[pairs[0]], ids[pairs[1]]]), pa.int64()),
+        ],
+        ["key", "doc_id"],
+    )
+
+
+def _block_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(key, doc_id) of the blocks of every document."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             found = [block_keys(ngrams, percent) for ngrams in ngram_sets(batch, "text", size)]
-            doc = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            key, first, group = np.unique(
-                np.concatenate([*found, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True
-            )
-            first = doc[first]
-            pairs = np.unique((first[group] * len(found) + doc)[first[group] != doc])
-            pairs = np.divmod(pairs, max(1, len(found)))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            link = mix(ids[pairs[0]].astype(np.uint64)) ^ mix(ids[pairs[1]].astype(np.uint64) + np.uint64(1))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([key, link, link]).view(np.int64)),
-                    pa.array(np.concatenate([ids[first], ids[pairs[0]], ids[pairs[1]]]), pa.int64()),
-                ],
-                ["key", "doc_id"],
-            )
+            yield _keyed(batch.column("doc_id").to_numpy(zero_copy_only=False), found)
 
     return docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
 
 
+def rarest(ngrams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """The first n-grams by ``rarity`` (0: no other set has it), as many as it
+    takes to share one with every set of ``percent`` similarity or more."""
+    count = len(ngrams) - -(-percent * len(ngrams) // 100) + 1
+    chosen = np.lexsort((ngrams, rarity))[:count]
+    return ngrams[chosen[rarity[chosen] > 0]]
+
+
+def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, doc_id) of the rarest n-grams of every set. A sketch of fixed size
+    tells unique, rare and common ones apart; where it errs, documents share
+    more keys than they need to, never fewer."""
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        for batch in batches:
+            size = np.cumsum(batch.column("n").to_numpy())
+            at = 0
+            while at < len(size):
+                before = size[at - 1] if at else 0
+                stop = max(at + 1, int(np.searchsorted(size, before + BLOCK_NGRAMS, side="right")))
+                part = batch.slice(at, stop - at)
+                yield part.column("doc_id").to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in part.column("ngrams")]
+                at = stop
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in slices(batches):
+            yield sketch.partial_sketch(np.concatenate(found), COMMON)
+
+    sets = sets.select("doc_id", "n", "ngrams")
+    bits = sets.sparkSession.sparkContext.broadcast(sketch.merged_sketch(sets.mapInArrow(count, sketch.SCHEMA), 2, COMMON))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, found in slices(batches):
+            flat = np.concatenate(found)
+            rarity = sum(sketch.may_repeat(part, flat).astype(np.int8) for part in bits.value)
+            rarity = np.split(rarity, np.cumsum([len(x) for x in found])[:-1])
+            yield _keyed(ids, [rarest(x, r, percent) for x, r in zip(found, rarity)])
+
+    return sets.mapInArrow(keys, "key long, doc_id long")
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, digest): the size of each set and 128 bits of it."""
 
@@ -141,15 +190,15 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profiles, "doc_id long, n_shingles long, digest binary")
 
 
-def _sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
-    """The n-gram sets of the documents in ``clusters``, as binary columns. A
+def _sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
+    """The n-gram sets of the ``chosen`` documents, as binary columns. A
     filter of fixed size finds nearly only those, so no other text is moved."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield sketch.partial_sketch(np.repeat(batch.column(0).to_numpy().astype(np.uint64), 2))
 
-    marks = sketch.merged_sketch(clusters.select("doc_id").mapInArrow(mark, sketch.SCHEMA))
+    (marks,) = sketch.merged_sketch(chosen.select("doc_id").mapInArrow(mark, sketch.SCHEMA), 2)
     bits = docs.sparkSession.sparkContext.broadcast(marks)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +215,7 @@ def _sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
                 ["doc_id", "n", "ngrams"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, ngrams binary").join(clusters, "doc_id")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, ngrams binary").join(chosen, "doc_id")
 
 
 def overlaps(rows: list[np.ndarray], pivots: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -281,17 +330,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of all originals that link to another one."""
     first = F.min("doc_id").over(Window.partitionBy("key"))
-    shared = _keys(docs, size, percent).select(first.alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
+    shared = _block_keys(docs, size, percent).select(first.alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
     for end in ("a", "b"):
         original = copies.where("original is not null").select(F.col("doc_id").alias(end), F.col("original").alias("to"))
         shared = shared.join(original, end).drop(end).withColumnRenamed("to", end)
-    clusters = connected_components(shared)
-    clusters = saved(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")))
-    sets = saved(_sets(docs, clusters, size))
+    shared = saved(shared.where("a != b").distinct())
+    chosen = shared.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = saved(_sets(docs, saved(chosen), size))
+    shared = _rare_keys(sets, percent).select(first.alias("a"), F.col("doc_id").alias("b"))
+    clusters = connected_components(shared).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
     # Per document: the group that links put it in so far (null for none), and
     # whether it was a pivot and so has been compared with its whole cluster.
-    state = sets.select("doc_id", "cluster", "n", F.lit(None).cast("long").alias("group"), F.lit(False).alias("pivot"))
+    state = saved(
+        sets.select("doc_id", "n").join(clusters, "doc_id")
+        .select("doc_id", "cluster", "n", F.lit(None).cast("long").alias("group"), F.lit(False).alias("pivot"))
+    )
     order = Window.partitionBy("cluster").orderBy("doc_id")
     while True:
         # Documents that were never pivots can only miss a link if they are
@@ -308,8 +362,8 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
         )
         if pivots.isEmpty():
             break
-        busy = state.join(pivots.select("cluster").distinct(), "cluster", "left_semi").select("doc_id", "group")
-        found = saved(_compare(sets.join(busy, "doc_id"), sets.drop("cluster").join(pivots, "doc_id"), percent))
+        busy = state.join(pivots.select("cluster").distinct(), "cluster", "left_semi").select("doc_id", "cluster", "group")
+        found = saved(_compare(sets.join(busy, "doc_id"), sets.join(pivots, "doc_id"), percent))
         members = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("group").alias("new"))
         names = found.where("doc_id is null").select("cluster", "group", "other").distinct()
         names = names.groupBy("cluster").applyInArrow(_merge_groups, "group long, name long")

@@ -127,7 +127,8 @@ def repeated_ranges(docs: DataFrame, size: int) -> DataFrame:
     partial = saved(docs.mapInArrow(count, sketch.SCHEMA))
     total = partial.where("block < 0").agg(F.sum(F.col("cells").cast("string").cast("long"))).first()[0]
     buckets = 1 + (total or 0) // BUCKET_WINDOWS
-    bits = docs.sparkSession.sparkContext.broadcast(sketch.merged_sketch(partial.where("block >= 0")))
+    (repeated,) = sketch.merged_sketch(partial.where("block >= 0"), 2)
+    bits = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):

@@ -1,14 +1,14 @@
 """A count-min sketch that says which values of a large table may repeat.
 
 Tasks sketch their own rows, the sketches are merged by blocks of cells, and
-what remains is one bit per cell: counted at least twice, or not. A value whose
-bit is clear in any row of the sketch occurs once; the estimate is never too
-low. The size is fixed, whatever the data, so it can be sent to every task.
+what remains is one bit per cell: counted at least twice (or as often as asked
+for), or not. A value whose bit is clear in any row of the sketch occurs less
+often; the estimate is never too low. The size is fixed, whatever the data, so it can be sent to every task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,10 @@ def cells(values: np.ndarray, row: int) -> np.ndarray:
     return (mix(values + np.uint64(row + 1)) >> np.uint64(64 - CELL_BITS)).astype(np.int64) | row << CELL_BITS
 
 
-def partial_sketch(values: np.ndarray) -> pa.RecordBatch:
-    """Cells of ``values`` by block, each at most twice."""
+def partial_sketch(values: np.ndarray, times: int = 2) -> pa.RecordBatch:
+    """Cells of ``values`` by block, each at most ``times`` times."""
     found, count = np.unique(np.concatenate([cells(values, row) for row in range(ROWS)]), return_counts=True)
-    found = np.repeat(found, np.minimum(count, 2))
+    found = np.repeat(found, np.minimum(count, times))
     block, first = np.unique(found >> BLOCK_BITS, return_index=True)
     parts = np.split((found & ((1 << BLOCK_BITS) - 1)).astype("<u4"), first[1:]) if len(first) else []
     return pa.RecordBatch.from_arrays(
@@ -37,30 +37,31 @@ def partial_sketch(values: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up partial sketches as they come; the blocks of a task are its only state."""
-    counts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            total = counts.setdefault(block, np.zeros(1 << BLOCK_BITS, dtype=np.uint8))
-            found, count = np.unique(np.frombuffer(part, "<u4"), return_counts=True)
-            total[found] = np.minimum(total[found] + count, 2)
-    for block, total in counts.items():
-        bits = np.packbits(total >= 2, bitorder="little").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits], pa.binary())], ["block", "cells"])
+def merged_sketch(partial: DataFrame, *times: int) -> list[np.ndarray]:
+    """For each of ``times`` (at most 127), the bits of all cells that were
+    counted so often."""
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Adds up partial sketches as they come; the blocks of a task are its only state.
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                total = counts.setdefault(block, np.zeros(1 << BLOCK_BITS, dtype=np.uint8))
+                found, count = np.unique(np.frombuffer(part, "<u4"), return_counts=True)
+                total[found] = np.minimum(total[found] + np.minimum(count, max(times)), max(times))
+        for block, total in counts.items():
+            bits = b"".join(np.packbits(total >= least, bitorder="little").tobytes() for least in times)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits], pa.binary())], ["block", "cells"])
 
-def merged_sketch(partial: DataFrame) -> np.ndarray:
-    """Bits of all cells that were counted twice or more."""
     blocks = ROWS << (CELL_BITS - BLOCK_BITS)
-    bits = np.zeros((blocks, 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
-    for row in partial.repartition(blocks, "block").mapInArrow(_merge, SCHEMA).toLocalIterator():
-        bits[row["block"]] = np.frombuffer(row["cells"], np.uint8)
-    return bits.ravel()
+    bits = np.zeros((len(times), blocks, 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
+    for row in partial.repartition(blocks, "block").mapInArrow(merge, SCHEMA).toLocalIterator():
+        bits[:, row["block"]] = np.frombuffer(row["cells"], np.uint8).reshape(len(times), -1)
+    return [part.ravel() for part in bits]
 
 
 def may_repeat(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """False where a value certainly occurs once."""
+    """False where a value certainly occurs less often than ``bits`` stand for."""
     out = np.ones(len(values), dtype=bool)
     for row in range(ROWS):
         cell = cells(values, row)
