@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedloom.llm.tables import read
+from feedloom.llm.tables import read, saved
 from feedloom.llm.words import ALPHANUMERIC_LOWER, hashed_words, text_slices, window_hashes
 
 # Characters of item texts in one automaton; more items make more automata.
@@ -140,41 +140,59 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 13) -> Da
     longest (run of words that an item has too, where one was looked for),
     spans (first and last word of the hit ranges) and items (their ids as text).
 
-    A null text has no words. Items without id or words match nothing. Large
-    benchmarks are cut into several automata of bounded size, each run over all
-    documents, whose findings are then merged by doc_id.
+    A null text has no words. Items without id or words match nothing. Every row
+    has a result of its own, also where doc_id is null or repeats.
+    """
+    return _matched(docs, items, window, ["doc_id"]).select(
+        "doc_id", *[f"_match.{name}" for name in ("n_words", "n_hit", "longest", "spans", "items")]
+    )
+
+
+def _matched(docs: DataFrame, items: DataFrame, window: int, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row and in ``_match`` what was found in its text.
+
+    Large benchmarks are cut into several automata of bounded size, each run over
+    all documents. The findings are then merged by the number of the row.
     """
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + chars // AUTOMATON_CHARS
+    docs = docs.select(*dict.fromkeys([*keep, "text"]))
+    carried = keep
+    if parts > 1:
+        # Written first, since a second reading may number the rows differently.
+        docs, carried = saved(docs.withColumn("_row", F.monotonically_increasing_id())), ["_row"]
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*carried).dtypes)
     found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part) if parts > 1 else items
         finder = docs.sparkSession.sparkContext.broadcast(Finder([tuple(r) for r in own.collect()], window))
-        rows = docs.select("doc_id", "text").mapInArrow(
-            _matches(finder),
-            "doc_id long, n_words long, longest long, spans array<struct<first: long, last: long>>, items array<string>",
+        rows = docs.select(*dict.fromkeys([*carried, "text"])).mapInArrow(
+            _matches(finder, carried),
+            f"{schema}, _n_words long, _longest long, _spans array<struct<first: long, last: long>>, _items array<string>",
         )
         found = rows if found is None else found.union(rows)
     if parts > 1:
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.max("longest").alias("longest"),
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        found = found.groupBy("_row").agg(
+            F.max("_n_words").alias("_n_words"),
+            F.max("_longest").alias("_longest"),
+            F.array_sort(F.flatten(F.collect_list("_spans"))).alias("_spans"),
+            F.array_distinct(F.flatten(F.collect_list("_items"))).alias("_items"),
         )
+        found = docs.select("_row", *keep).join(found.hint("shuffle_hash"), "_row")
     covered = F.aggregate(
-        "spans",
+        "_spans",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).cast("long").alias("end")),
         lambda a, s: F.struct(
             (a.n + F.greatest(F.lit(0), s.last - F.greatest(s.first - 1, a.end))).alias("n"),
             F.greatest(a.end, s.last).alias("end"),
         ),
     ).n
-    return found.select("doc_id", "n_words", covered.alias("n_hit"), "longest", "spans", "items")
+    match = {"n_words": F.col("_n_words"), "n_hit": covered, "longest": F.col("_longest"), "spans": F.col("_spans"), "items": F.col("_items")}
+    return found.select(*keep, F.struct(*[value.alias(name) for name, value in match.items()]).alias("_match"))
 
 
-def _matches(finder):
+def _matches(finder, keep: list[str]):
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             words = hashed_words(batch.column("text"), ALPHANUMERIC_LOWER)
@@ -195,13 +213,13 @@ def _matches(finder):
             kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    *[batch.column(name) for name in keep],
                     pa.array(n_words, pa.int64()),
                     pa.array(longest, pa.int64()),
                     pa.array(spans, kind),
                     pa.array(items, pa.list_(pa.string())),
                 ],
-                ["doc_id", "n_words", "longest", "spans", "items"],
+                [*keep, "_n_words", "_longest", "_spans", "_items"],
             )
 
     return matches

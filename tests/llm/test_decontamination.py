@@ -45,3 +45,15 @@ def test_matches_brute_force(spark, monkeypatch, window, chars, short):
     assert got == {i: brute_force(t, items, window) for i, t in enumerate(texts)}
     assert benchmark_matches(docs.limit(0), table).count() == 0
     assert {r["n_hit"] for r in benchmark_matches(docs, table.limit(0)).collect()} == {0}
+
+
+@pytest.mark.parametrize("chars", [10**6, 60])
+def test_every_row_has_its_own_result(spark, monkeypatch, chars):
+    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", chars)
+    items = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(6))) for i in range(6)], "item_id long, text string")
+    texts = [(None, "w1x0 w1x1 w1x2 w1x3"), (None, "a w2x0 w2x1 w2x2 w2x3"), (None, "b"), (7, "w3x0 w3x1 w3x2 w3x3"), (7, "w3x0 w3x1 w3x2 w3x3"), (7, "c d")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = [(r["doc_id"], r["n_words"], r["n_hit"], *r["items"]) for r in benchmark_matches(docs, items, 4).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(None, 4, 4, "1"), (None, 5, 4, "2"), (None, 1, 0), (7, 4, 4, "3"), (7, 4, 4, "3"), (7, 2, 0)], key=str
+    )
