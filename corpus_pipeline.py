@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedloom.llm.decontamination import benchmark_matches, contaminated
+from feedloom.llm.decontamination import without_passages
 from feedloom.llm.language_id import UNKNOWN, identify, train
 from feedloom.llm.ngram_join import similar_documents
 from feedloom.llm.packing import packed
@@ -32,9 +32,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = benchmark_matches(docs, read(spark, base_dir, "benchmark")).where(contaminated())
-    return docs.join(found.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which benchmark passages make up a twentieth or more,
+    and cut the passages out of all others."""
+    kept = without_passages(docs, read(spark, base_dir, "benchmark"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

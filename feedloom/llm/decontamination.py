@@ -1,4 +1,4 @@
-"""Find passages of benchmark items in training documents.
+"""Find passages of benchmark items in training documents and cut them out.
 
 The items go into one generalised suffix automaton over words. A document runs
 through it word by word; the state always knows the longest run of words up to
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.llm.tables import read, saved
@@ -117,6 +118,8 @@ class Finder:
         self.pairs = np.unique(np.concatenate([window_hashes(w, 2) for w in split] + [np.zeros(0, np.uint64)]))
         self.single = np.unique(np.concatenate([w for w in split if len(w) == 1] + [np.zeros(0, np.uint64)]))
         self.shortest = min([min(len(w), window) for w in split if len(w) > 1], default=window)
+        sizes = {min(len(w), window) for w in split if len(w)}
+        self.windows = {n: np.unique(np.concatenate([window_hashes(w, n) for w in split if min(len(w), window) == n])) for n in sizes}
 
     def places(self, words: np.ndarray) -> np.ndarray:
         """True for words that may be part of a window."""
@@ -143,13 +146,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 13) -> Da
     A null text has no words. Items without id or words match nothing. Every row
     has a result of its own, also where doc_id is null or repeats.
     """
-    return _matched(docs, items, window, ["doc_id"]).select(
+    return _matched(docs, items, window, ["doc_id"])[0].select(
         "doc_id", *[f"_match.{name}" for name in ("n_words", "n_hit", "longest", "spans", "items")]
     )
 
 
-def _matched(docs: DataFrame, items: DataFrame, window: int, keep: list[str]) -> DataFrame:
+def _matched(docs: DataFrame, items: DataFrame, window: int, keep: list[str]) -> tuple[DataFrame, list[dict[int, np.ndarray]]]:
     """The columns ``keep`` of every row and in ``_match`` what was found in its text.
+    With them come the hashes of all windows by their number of words.
 
     Large benchmarks are cut into several automata of bounded size, each run over
     all documents. The findings are then merged by the number of the row.
@@ -163,10 +167,12 @@ def _matched(docs: DataFrame, items: DataFrame, window: int, keep: list[str]) ->
         # Written first, since a second reading may number the rows differently.
         docs, carried = saved(docs.withColumn("_row", F.monotonically_increasing_id())), ["_row"]
     schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*carried).dtypes)
-    found = None
+    found, windows = None, []
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part) if parts > 1 else items
-        finder = docs.sparkSession.sparkContext.broadcast(Finder([tuple(r) for r in own.collect()], window))
+        made = Finder([tuple(r) for r in own.collect()], window)
+        windows.append(made.windows)
+        finder = docs.sparkSession.sparkContext.broadcast(made)
         rows = docs.select(*dict.fromkeys([*carried, "text"])).mapInArrow(
             _matches(finder, carried),
             f"{schema}, _n_words long, _longest long, _spans array<struct<first: long, last: long>>, _items array<string>",
@@ -189,7 +195,7 @@ def _matched(docs: DataFrame, items: DataFrame, window: int, keep: list[str]) ->
         ),
     ).n
     match = {"n_words": F.col("_n_words"), "n_hit": covered, "longest": F.col("_longest"), "spans": F.col("_spans"), "items": F.col("_items")}
-    return found.select(*keep, F.struct(*[value.alias(name) for name, value in match.items()]).alias("_match"))
+    return found.select(*keep, F.struct(*[value.alias(name) for name, value in match.items()]).alias("_match")), windows
 
 
 def _matches(finder, keep: list[str]):
@@ -235,9 +241,58 @@ def _joined(ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
     return out
 
 
-def contaminated(share: float = 0.05) -> F.Column:
+def contaminated(share: float = 0.05, n_hit: str = "n_hit", n_words: str = "n_words") -> F.Column:
     """True where windows cover at least ``share`` of a document's words."""
-    return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share) * F.col("n_words"))
+    return (F.col(n_hit) > 0) & (F.col(n_hit) >= F.lit(share) * F.col(n_words))
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
+    """``docs`` without the passages of ``items``.
+
+    Documents of which passages cover ``share`` or more are dropped. All others
+    stay, and the words under windows are cut out of their texts. No text that
+    comes back has a window of an item.
+    """
+    found, windows = _matched(docs, items, window, docs.columns)
+    known = docs.sparkSession.sparkContext.broadcast(windows)
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, spans = batch.column("text"), batch.column("_spans")
+            hit = np.flatnonzero(pc.list_value_length(spans).to_numpy(zero_copy_only=False))
+            if len(hit):
+                new = texts.to_pylist()
+                for i in hit:
+                    new[i] = _without(new[i], spans[i].as_py(), known.value)
+                texts = pa.array(new, texts.type)
+            yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in names], names)
+
+    kept = found.where(~contaminated(share, "_match.n_hit", "_match.n_words"))
+    return kept.select(*names, F.col("_match.spans").alias("_spans")).mapInArrow(cut, docs.schema)
+
+
+def _without(text: str, spans: list[dict[str, int]], windows: list[dict[int, np.ndarray]]) -> str:
+    """The text without the words of ``spans``. Where the words around a cut make
+    up a window with each other, they are cut out too."""
+    words = hashed_words(pa.array([text], pa.string()), ALPHANUMERIC_LOWER)
+    gone = np.zeros(len(words.hashes), dtype=bool)
+    more = [np.arange(span["first"], span["last"] + 1) for span in spans]
+    while more:
+        gone[np.concatenate(more)] = True
+        left = np.flatnonzero(~gone)
+        more = [
+            left[at : at + size]
+            for part in windows
+            for size, known in part.items()
+            for at in np.flatnonzero(_member(known, window_hashes(words.hashes[left], size)))
+        ]
+    data, out, at = text.encode(), [], 0
+    for first, end in np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]]))).reshape(-1, 2):
+        before = data[at : words.start[first]]
+        at = words.end[end - 1]
+        out.append(before.rstrip(b" ") if data[at : at + 1].isspace() else before)
+    return b"".join([*out, data[at:]]).decode()
 
 
 def benchmark_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from feedloom.llm import decontamination
-from feedloom.llm.decontamination import benchmark_matches
+from feedloom.llm.decontamination import benchmark_matches, without_passages
 
 
 def split(text):
@@ -57,3 +57,26 @@ def test_every_row_has_its_own_result(spark, monkeypatch, chars):
     assert sorted(found, key=str) == sorted(
         [(None, 4, 4, "1"), (None, 5, 4, "2"), (None, 1, 0), (7, 4, 4, "3"), (7, 4, 4, "3"), (7, 2, 0)], key=str
     )
+
+
+@pytest.mark.parametrize("chars", [10**6, 60])
+def test_passages_are_cut_out_of_documents_that_stay(spark, monkeypatch, chars):
+    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", chars)
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(6))) for i in range(6)] + [(8, "Single")]
+    rest = " ".join(f"é{i}" for i in range(100))
+    cases = [
+        (1, f"Start, w1x0 W1X1; w1x2 w1x3. {rest}", f"Start, . {rest}"),
+        (None, f"{rest} w2x1 w2x2 w2x3 w2x4", f"{rest} "),
+        (None, f"{rest}\nsingle\n{rest}", f"{rest}\n\n{rest}"),
+        (3, f"{rest} w3x0 w3x1 w3x2", f"{rest} w3x0 w3x1 w3x2"),
+        # The words around the first passage are one as well.
+        (3, f"a w4x0 w4x1 w5x0 w5x1 w5x2 w5x3 w4x2 w4x3 b {rest}", f"a b {rest}"),
+        (5, "w1x0 w1x1 w1x2 w1x3 and few others", None),
+        (6, None, None),
+        (7, "", ""),
+    ]
+    docs = spark.createDataFrame([(i, text, "x") for i, text, _ in cases], "doc_id long, text string, n_hit string")
+    found = without_passages(docs, spark.createDataFrame(items, "item_id long, text string"), 4)
+    assert found.columns == docs.columns
+    expected = [(i, text, "x") for i, _, text in cases if i != 5]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)

@@ -20,6 +20,7 @@ def test_stages_take_effect(spark, tmp_path):
         6: None,
         7: " ".join(words(rng, 3000)),
         8: "",
+        9: " ".join([*(long := words(rng, 900)), *item, "end"]),
     }
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), "x") for i, t in texts.items()], COLUMNS)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -30,9 +31,10 @@ def test_stages_take_effect(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path)).cache()
         assert docs.columns == [part.split()[0] for part in COLUMNS.split(", ")]
         kept.append(sorted(r["doc_id"] for r in docs.collect()))
-    assert kept == [[1, 2, 3, 4, 7], [1, 3, 4, 7], [1, 4, 7], [1, 4, 7]]
+    assert kept == [[1, 2, 3, 4, 7, 9], [1, 3, 4, 7, 9], [1, 4, 7, 9], [1, 4, 7, 9]]
     found = {r["doc_id"]: r for r in docs.collect()}
     assert found[4]["text"].endswith(" [SECRET]") and found[4]["n_chars"] == len(found[4]["text"])
     assert found[1]["text"] == texts[1]
+    assert found[9]["text"] == " ".join([*long, "end"]) and found[9]["n_chars"] == len(found[9]["text"])
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r["doc_id"] for r in packed.collect()} == {1, 4, 7}
+    assert {r["doc_id"] for r in packed.collect()} == {1, 4, 7, 9}
