@@ -13,13 +13,14 @@ plan by its rank among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,16 @@ _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 @lru_cache(maxsize=2)
 def byte_level_encoder(ranks_file: str) -> Callable[[str], list[int]]:
     """Encoder of a byte-level BPE vocabulary given as a rank file. It makes
-    the ids of the same vocabulary's JSON file several times faster."""
+    the ids of the same vocabulary's JSON file several times faster. That file
+    lies beside it and names the added tokens, which have one id each."""
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    return partial(encoding.encode, allowed_special="all", disallowed_special=())
 
 
 def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
