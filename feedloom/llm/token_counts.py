@@ -1,7 +1,7 @@
 """Count the tokens of texts under a unigram vocabulary, without making them.
 
-An Aho-Corasick automaton finds all vocabulary entries in a word. A pass over
-its characters keeps, per position, the best score of any way to get there and
+An Aho-Corasick automaton finds all vocabulary entries in a word and the spaces
+before it. A pass over its characters keeps, per position, the best score of any way to get there and
 the number of tokens on it. Ties go to the way that was found first, from the
 earliest start, as in the tokenizer itself.
 """
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.llm.tables import read
 
 SPACE = "▁"
-_WORD = re.compile(f"{SPACE}[^{SPACE}]*")
+# A run of spaces with the word after it.
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # What an unknown character scores below the worst entry.
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 1 << 18
@@ -66,14 +67,22 @@ def word_counter(entries: list[tuple[str, float]]) -> Callable[[str], int]:
 
 
 def text_counter(entries: list[tuple[str, float]]) -> Callable[[str | None], int]:
-    """Tokens of a text, whose words start with their space; null has none."""
-    count = lru_cache(CACHED_WORDS)(word_counter(entries))
+    """Tokens of a text; null has none.
+
+    Words are counted one by one, each with all spaces before it, and known ones
+    are looked up. That needs a vocabulary with the single space and without
+    entries that go on from a word into the space behind it. With any other one,
+    texts are counted as a whole.
+    """
+    count = word_counter(entries)
+    by_word = any(piece == SPACE for piece, _ in entries) and not any(SPACE in piece.lstrip(SPACE) for piece, _ in entries)
+    known = lru_cache(CACHED_WORDS)(count)
 
     def total(text: str | None) -> int:
         marked = (text or "").replace(" ", SPACE)
         if marked and marked[0] != SPACE:
             marked = SPACE + marked
-        return sum(count(word[0]) for word in _WORD.finditer(marked))
+        return sum(known(word[0]) for word in _WORD.finditer(marked)) if by_word else count(marked)
 
     return total
 
