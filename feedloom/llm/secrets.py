@@ -40,11 +40,23 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# From the BEGIN line through the END line. Where that one is missing, over the
+# key's own characters: words with a digit or sign, and the last line of letters.
+PRIVATE_KEY = Rule(
+    "private_key",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:[\r\n]+(?:Proc-Type|DEK-Info): [^\r\n]*)*+"
+    r"""(?:[ \t\r\n\\"',>]{0,8}[A-Za-z]*[0-9+/=][A-Za-z0-9+/=]*)*+"""
+    r"""(?:[ \t]*[\r\n\\]+[A-Za-z]+(?![^\r\n\\"']))?)""",
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    PRIVATE_KEY,
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}"),
 )
 RULES = BASE_RULES + MORE_RULES
+# Other rules match parts of a key or of its BEGIN line, so keys are masked first.
+MASKING_ORDER = (PRIVATE_KEY, *(rule for rule in RULES if rule is not PRIVATE_KEY))
 
 Query = frozenset[frozenset[str]]  # any of these sets of trigrams, all of its members
 ANYTHING: Query = frozenset([frozenset()])
@@ -167,7 +179,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return found.drop("_posted")
 
 
-def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = MASKING_ORDER, mask: str = "[SECRET]") -> DataFrame:
     """Replace every match in the text by ``mask``, rule after rule. Other
     texts, nulls included, stay as they are."""
     names = docs.columns
