@@ -14,26 +14,37 @@ from feedloom.llm.language_id import UNKNOWN, identify, train
 from feedloom.llm.ngram_join import similar_documents
 from feedloom.llm.packing import packed
 from feedloom.llm.secrets import mask_secrets
-from feedloom.llm.tables import read, written
+from feedloom.llm.tables import read, saved, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit no language better
-    than all others together. The labels in ``lang`` teach the languages."""
-    found = identify(docs, train(docs))
+    than all others together. The labels in ``lang`` teach the languages; where
+    there are none to learn from, all texts with letters stay."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of documents that links of 0.8 similarity in five-word shingles connect,
-    keep the one with the smallest doc_id."""
-    copies = similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    keep the one with the smallest doc_id. Rows without a doc_id and rows that
+    share one are judged by their texts like all others: one of several equal
+    rows stays, and a row without a doc_id only if no linked one has any."""
+    ids = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("different")).first()
+    numbered = docs.withColumn("_row", F.col("doc_id"))
+    if ids["rows"] != ids["different"]:
+        numbered = saved(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn("_row", F.monotonically_increasing_id()))
+    found = similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    copies = found.where("component_id != doc_id").select(F.col("doc_id").alias("_row")).distinct()
+    return numbered.join(copies.hint("shuffle_hash"), "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more,
-    and cut the passages out of all others."""
+    and cut the passages out of all others. Every row is judged by its own text."""
     kept = without_passages(docs, read(spark, base_dir, "benchmark"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

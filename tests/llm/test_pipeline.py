@@ -38,3 +38,20 @@ def test_stages_take_effect(spark, tmp_path):
     assert found[9]["text"] == " ".join([*long, "end"]) and found[9]["n_chars"] == len(found[9]["text"])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == {1, 4, 7, 9}
+
+
+def test_rows_without_labels_or_ids(spark, tmp_path):
+    rng = random.Random(2)
+    first, second, third, item = (words(rng, n, 10**6) for n in (200, 200, 200, 30))
+    rows = [
+        (5, first), (5, first), (None, [*first[:-1], "end"]),
+        (None, second), (None, second),
+        (5, third), (6, ["12", "34"]), (None, ["!"]),
+        (7, [*words(rng, 60), *item]), (None, [*words(rng, 60), *item]),
+    ]
+    docs = spark.createDataFrame([(i, " ".join(t), None, "s", 0, "x") for i, t in rows], COLUMNS)
+    spark.createDataFrame([(0, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+    kept = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
+    assert kept == sorted([(5, " ".join(first)), (None, " ".join(second)), (5, " ".join(third))], key=str)
