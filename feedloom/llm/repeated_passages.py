@@ -10,8 +10,10 @@ would move many times its size, so two things come first:
   may overestimate but never misses one.
 
 Only windows whose anchor may repeat are then grouped exactly, by bucket of
-their anchor. A task keeps the first copy of each window that it sees and
-marks the others at once, so a passage with very many copies stays small.
+their anchor. Where very many windows may have the same anchor, each goes to the
+bucket of its own hash, since only equal windows have to meet. A task keeps the
+first copy of each window that it sees and marks the others at once, so a
+passage with very many copies stays small.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from feedloom.llm.words import SPACED, hashed_words, mix, text_slices, window_ha
 ANCHOR_WORDS = 8
 # Windows of the corpus for each bucket that is grouped as one.
 BUCKET_WINDOWS = 1 << 19
+# Anchors that occur so often are frequent; a batch counts for a part of it at most.
+FREQUENT, FREQUENT_IN_BATCH = 127, 16
 STRETCH = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 
 
@@ -112,6 +116,29 @@ def repeated_ranges(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, first, last): ranges of words, numbered from 0 and possibly
     overlapping, under windows of ``size`` words that also start earlier: in a
     document with a smaller doc_id, or further ahead in the same one."""
+
+    def group(part: pa.Table) -> pa.Table:
+        part = part.combine_chunks()
+        known = part.filter(part.column("known"))
+        out = [known.select(["doc_id", "first", "last"])]
+        rest = part.filter(pc.invert(part.column("known")))
+        if rest.num_rows:
+            table = np.frombuffer(b"".join(rest.column("stretches").to_pylist()), dtype=STRETCH)
+            windows = np.frombuffer(b"".join(rest.column("windows").to_pylist()), dtype="<u8")
+            anchor, doc = (np.repeat(table[name], table["count"]) for name in ("anchor", "doc"))
+            start = _expand(table["start"].astype(np.int64), table["count"].astype(np.int64))
+            later = _later_copies(anchor, windows, doc, start)
+            doc, start = doc[later], start[later]
+            order = np.lexsort((start, doc))
+            out.append(pa.Table.from_batches([_ranges(doc[order], start[order], size)]))
+        return pa.concat_tables(out)
+
+    return candidates(docs, size).groupBy("bucket").applyInArrow(group, "doc_id long, first long, last long")
+
+
+def candidates(docs: DataFrame, size: int) -> DataFrame:
+    """Windows that may repeat, as one row per batch and bucket with stretches
+    and the hashes of their windows, and ranges that are already known to repeat."""
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +146,7 @@ def repeated_ranges(docs: DataFrame, size: int) -> DataFrame:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             found = stretches(batch, size)
             total += len(found.windows)
-            yield sketch.partial_sketch(found.anchor)
+            yield sketch.partial_sketch(found.anchor, FREQUENT_IN_BATCH)
         yield pa.RecordBatch.from_arrays(
             [pa.array([-1], pa.int32()), pa.array([str(total).encode()], pa.binary())], ["block", "cells"]
         )
@@ -127,13 +154,13 @@ def repeated_ranges(docs: DataFrame, size: int) -> DataFrame:
     partial = saved(docs.mapInArrow(count, sketch.SCHEMA))
     total = partial.where("block < 0").agg(F.sum(F.col("cells").cast("string").cast("long"))).first()[0]
     buckets = 1 + (total or 0) // BUCKET_WINDOWS
-    (repeated,) = sketch.merged_sketch(partial.where("block >= 0"), 2)
-    bits = docs.sparkSession.sparkContext.broadcast(repeated)
+    bits = docs.sparkSession.sparkContext.broadcast(sketch.merged_sketch(partial.where("block >= 0"), 2, FREQUENT))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, frequent = bits.value
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             found = stretches(batch, size)
-            kept = np.flatnonzero(sketch.may_repeat(bits.value, found.anchor))
+            kept = np.flatnonzero(sketch.may_repeat(repeated, found.anchor))
             first, count = found.first[kept], found.count[kept]
             at, anchor = _expand(first, count), np.repeat(found.anchor[kept], count)
             later = _later_copies(anchor, found.windows[at], found.doc[at], found.start[at])
@@ -142,36 +169,23 @@ def repeated_ranges(docs: DataFrame, size: int) -> DataFrame:
             yield _rows(_ranges(found.doc[known], found.start[known], size), buckets)
             # Of what is left, runs of windows that still follow each other.
             at, anchor, run = at[~later], anchor[~later], np.repeat(np.arange(len(kept)), count)[~later]
-            new = np.concatenate([[True], (run[1:] != run[:-1]) | (at[1:] != at[:-1] + 1)])[: len(at)]
+            alone = sketch.may_repeat(frequent, found.anchor[kept])[run]
+            new = np.concatenate([[True], (run[1:] != run[:-1]) | (at[1:] != at[:-1] + 1)])[: len(at)] | alone
             first = np.flatnonzero(new)
             table = np.zeros(len(first), dtype=STRETCH)
             table["anchor"], table["doc"], table["start"] = anchor[first], found.doc[at[first]], found.start[at[first]]
             table["count"] = np.diff(np.append(first, len(at)))
-            yield _rows(_by_bucket(table, first, found.windows[at], buckets), buckets)
-
-    def group(part: pa.Table) -> pa.Table:
-        part = part.combine_chunks()
-        known = part.filter(part.column("known"))
-        out = [known.select(["doc_id", "first", "last"])]
-        rest = part.filter(pc.invert(part.column("known")))
-        if rest.num_rows:
-            table = np.frombuffer(b"".join(rest.column("stretches").to_pylist()), dtype=STRETCH)
-            windows = np.frombuffer(b"".join(rest.column("windows").to_pylist()), dtype="<u8")
-            anchor, doc = (np.repeat(table[name], table["count"]) for name in ("anchor", "doc"))
-            start = _expand(table["start"].astype(np.int64), table["count"].astype(np.int64))
-            later = _later_copies(anchor, windows, doc, start)
-            doc, start = doc[later], start[later]
-            order = np.lexsort((start, doc))
-            out.append(pa.Table.from_batches([_ranges(doc[order], start[order], size)]))
-        return pa.concat_tables(out)
+            meet = np.where(alone[first], found.windows[at[first]], anchor[first])
+            yield _rows(_by_bucket(table, meet, first, found.windows[at], buckets), buckets)
 
     schema = "bucket long, known boolean, doc_id long, first long, last long, stretches binary, windows binary"
-    return docs.mapInArrow(candidates, schema).groupBy("bucket").applyInArrow(group, "doc_id long, first long, last long")
+    return docs.mapInArrow(find, schema)
 
 
-def _by_bucket(table: np.ndarray, first: np.ndarray, windows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket with its stretches and the hashes of their windows."""
-    bucket = (mix(table["anchor"]) % np.uint64(buckets)).astype(np.int64)
+def _by_bucket(table: np.ndarray, meet: np.ndarray, first: np.ndarray, windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its stretches and the hashes of their windows.
+    Stretches with equal values in ``meet`` have the same bucket."""
+    bucket = (mix(meet) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     table, bucket = table[order], bucket[order]
     count = table["count"].astype(np.int64)

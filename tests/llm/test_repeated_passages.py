@@ -1,9 +1,10 @@
 import re
 
+import pyarrow as pa
 import pytest
 
-from feedloom.llm import words as w
-from feedloom.llm.repeated_passages import remove_repeated
+from feedloom.llm import repeated_passages, words as w
+from feedloom.llm.repeated_passages import candidates, remove_repeated
 from tests.llm.corpora import documents, frame
 
 
@@ -34,3 +35,18 @@ def test_odd_rows(spark):
     got = sorted((r["doc_id"] or 0, r["n_removed"]) for r in remove_repeated(docs).collect())
     assert got == [(0, 0), (1, 0), (1, 0), (2, 30)]
     assert remove_repeated(docs.limit(0)).count() == 0
+
+
+def test_windows_around_a_frequent_phrase_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_WINDOWS", 200)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(8)) for i in range(2000)]
+    hashes = [w.window_hashes(w.hashed_words(pa.array([p]), w.SPACED).hashes, 8)[0] for p in phrases]
+    phrase = phrases[hashes.index(min(hashes))]  # the anchor of all windows that hold it
+    around = lambda i, side: " ".join(f"{side}{i}x{k}" for k in range(12))
+    texts = [(i, f"{around(i % 390, 'a')} {phrase} {around(i % 390, 'b')}") for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(16)
+    windows = candidates(docs, 20).where("not known").selectExpr("bucket", "length(windows) / 8 as n").groupBy("bucket").sum("n")
+    found = [r[1] for r in windows.collect()]
+    assert sum(found) > 4000 and max(found) < sum(found) / 5
+    removed = {r["doc_id"]: r["n_removed"] for r in remove_repeated(docs).collect()}
+    assert removed == {i: 32 * (i >= 390) for i in range(400)}
