@@ -20,7 +20,8 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedloom.llm.tables import read, saved
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Texts are encoded in parts of about this many characters.
 PART_CHARS = 1 << 18
 # How the byte-level vocabulary splits text before it merges bytes.
@@ -36,19 +40,41 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
+class ByteLevelEncoder:
+    """Encoder of a byte-level BPE vocabulary given as a rank file. It makes the ids
+    of the same vocabulary's JSON file several times faster. That file lies beside
+    it and names the added tokens, which have one id each; without
+    ``added_tokens`` their strings are ordinary text."""
+
+    def __init__(self, ranks_file: str, added_tokens: bool):
+        import tiktoken
+
+        with open(ranks_file, "rb") as lines:
+            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.json_file, self.added_tokens = os.path.splitext(ranks_file)[0] + ".json", added_tokens
+        with open(self.json_file, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"] if added_tokens}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=added)
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The JSON file's own tokenizer."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.json_file)
+        tokenizer.encode_special_tokens = not self.added_tokens
+        return tokenizer
+
+    def __call__(self, text: str) -> list[int]:
+        try:
+            return self.encoding.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # the split pattern gives up on very long runs of white space
+            return self.patient.encode(text, add_special_tokens=False).ids
+
+
 @lru_cache(maxsize=2)
-def byte_level_encoder(ranks_file: str) -> Callable[[str], list[int]]:
-    """Encoder of a byte-level BPE vocabulary given as a rank file. It makes
-    the ids of the same vocabulary's JSON file several times faster. That file
-    lies beside it and names the added tokens, which have one id each."""
-    import tiktoken
-
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    return partial(encoding.encode, allowed_special="all", disallowed_special=())
+def byte_level_encoder(ranks_file: str, added_tokens: bool = True) -> ByteLevelEncoder:
+    return ByteLevelEncoder(ranks_file, added_tokens)
 
 
 def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:

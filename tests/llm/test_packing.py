@@ -59,6 +59,7 @@ def test_documents_keep_their_tokens(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ["", None, "short", "tie", "tie", "<|endoftext|> at the start", "one  <|endoftext|><|endoftext|> two <|endoftext|", "Ünïcode été 日本 " * 300, "word  " * 3000]
+    texts += [f"a{white * 1_000_000}b" for white in " \n\t"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, sequence_id string")
     rows = packed(docs, capacity=64).collect()
     check_layout(rows, 64)
