@@ -318,19 +318,33 @@ def default_zero_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ validation
 
 
+def validated_tables(records: DataFrame, output: list[str], store: SnapshotStore) -> dict[str, DataFrame]:
+    """Write validated records, their rejects and, in the stock feed, the typed
+    stock entries of valid records (``entries``) in one commit. Each record is
+    parsed once."""
+    kept = [*output, "stocks"] if "stocks" in records.columns else output
+    written = store.read(store.write("validated", records.select(*kept)))
+    errors = ["file_id", "error_line", "error_field", "error_code", "raw_value"]
+    tables = {"rejects": written.filter(F.col("error_field").isNotNull()).select(*errors)}
+    if "stocks" in kept:
+        entries = va.stock_entries(written)
+        tables["entries"] = entries.select("file_id", "line_no", "product_id_1c", "stock_id_1c", "quantity")
+    return {"validated": written.select(*output)} | store.write_and_commit(tables, "validated")
+
+
 def validate_flag_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = FeedData(spark, base_dir)
-    return va.validate_flags(data.flag_lines).select(*va.FLAG_OUTPUT)
+    records = va.validate_flags(FeedData(spark, base_dir).flag_lines)
+    return validated_tables(records, va.FLAG_OUTPUT, _store(spark, "validate_flag_feed"))["validated"]
 
 
 def validate_price_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = FeedData(spark, base_dir)
-    return va.validate_price(data.t.price_feed_lines).select(*va.PRICE_OUTPUT)
+    records = va.validate_price(FeedData(spark, base_dir).t.price_feed_lines)
+    return validated_tables(records, va.PRICE_OUTPUT, _store(spark, "validate_price_feed"))["validated"]
 
 
 def validate_stock_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = FeedData(spark, base_dir)
-    return va.validate_stock(data.t.stock_feed_lines).select(*va.STOCK_OUTPUT)
+    records = va.validate_stock(FeedData(spark, base_dir).t.stock_feed_lines)
+    return validated_tables(records, va.STOCK_OUTPUT, _store(spark, "validate_stock_feed"))["validated"]
 
 
 def conform_to_schema(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedloom.functions.keys import fold
-from feedloom.operators import audits
+from feedloom.operators import audits, ledger
 from feedloom.operators.deliveries import PRICE, STOCK
 from feedloom.plans.context import FeedData
 
@@ -21,6 +21,12 @@ def late_delivery_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.late_deliveries(FeedData(spark, base_dir).deliveries)
 
 
+def open_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records still wrong in the latest export that carried them, with their age."""
+    data = FeedData(spark, base_dir)
+    return ledger.open_rejects(data.validated(), data.facts, data.deliveries)
+
+
 def export_gap_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.export_gaps(FeedData(spark, base_dir).deliveries)
 
