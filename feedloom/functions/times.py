@@ -8,6 +8,8 @@ and ``TIMESTAMP_NTZ`` and give the same answer in any session.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, functions as F
 
 # Offset of the server-local clock the feeds' reports and logs use.
@@ -15,6 +17,16 @@ LOCAL_OFFSET = "+03:00"
 LOCAL_OFFSET_SECONDS = 3 * 3600
 
 
+def instant(micros: int | None) -> Column:
+    """The ``TIMESTAMP`` of so many microseconds since 1970 in UTC. Times that pass
+    through a program travel as such numbers, which no time zone can shift."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def utc_datetime(micros: int) -> _dt.datetime:
+    return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+
+
 def wall_clock(ts: Column, offset_seconds: int = 0) -> Column:
     """Wall-clock time (``TIMESTAMP_NTZ``) of an instant at a fixed offset."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -391,10 +391,16 @@ def stock_metrics(sync: StockSync) -> dict[str, int]:
             (sync.deleted_rows, {"stocks_deleted": F.count("*")}),
         ]
     )
-    return _ordered(c)
+    return ordered_counts(c)
 
 
-def _ordered(c: dict[str, int]) -> dict[str, int]:
+# Steps whose changed rows are counted.
+STEP_COUNTS = (
+    "products_updated", "skus_updated", "stocks_inserted", "stocks_changed", "stocks_pruned", "products_reset", "skus_reset", "stocks_deleted",
+)
+
+
+def ordered_counts(c: dict[str, int]) -> dict[str, int]:
     return {
         "products_updated": c["products_updated"],
         "skus_updated": c["skus_updated"],
@@ -558,4 +564,4 @@ def fused_metrics(products: DataFrame, skus: DataFrame, stocks: DataFrame) -> di
             ),
         ]
     )
-    return _ordered(c)
+    return ordered_counts(c)

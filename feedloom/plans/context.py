@@ -28,6 +28,7 @@ class FeedData:
         delivery_ids: list[int] | None = None,
         tables: dict[str, DataFrame] | None = None,
         feeds: tuple[str, ...] = (dl.FLAG, dl.PRICE, dl.STOCK),
+        scan: DataFrame | None = None,
     ):
         self.spark = spark
         self.base_dir = base_dir
@@ -35,6 +36,8 @@ class FeedData:
         # Feeds whose records are read; a one-delivery job reads only its own.
         self.feeds = tuple(feeds)
         self.delivery_ids = delivery_ids
+        # Raw XML that was scanned and written before.
+        self._scanned = scan
         self._file_ids: list[int] | None = None
         self._workspace = new_workspace(spark, "staged")
         if delivery_ids is not None:
@@ -69,6 +72,8 @@ class FeedData:
         """Expat scan of the raw XML files, staged: it feeds verdicts,
         headers and records, and parsing is the costliest step per byte.
         Skipped outright when the selected files include no raw XML."""
+        if self._scanned is not None:
+            return self._scanned
         xml = self._restrict(self.t.feed_xml)
         if self._file_ids is not None and xml.select("file_id").limit(1).count() == 0:
             # An empty frame the planner knows is empty (no scan, no shuffle).
@@ -215,7 +220,7 @@ class FeedData:
     def verdict_rows(self) -> dict[int, dict]:
         """Verdicts as plain rows, one per delivery (metadata, not records);
         the control flow of imports and replays branches on them."""
-        cols = ["delivery_id", "feed", "flag", "apply", "status", "apply_order", "arrival"]
+        cols = ["delivery_id", "feed", "flag", "apply", "status", "apply_order", F.unix_micros("arrival").alias("arrival")]
         return {r["delivery_id"]: r.asDict() for r in self.verdicts.select(*cols).collect()}
 
     def verdict_of(self, delivery_id: int) -> dict | None:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from feedloom.operators import catalogue as cat
-from feedloom.functions.times import local_clock
+from feedloom.functions.times import instant, local_clock
 from feedloom.operators import ledger
 from feedloom.operators.deliveries import FLAG, PRICE, STOCK
 from feedloom.operators.reconcile import FLAGS, PRICES, KeyedTable, label_rows, next_table
@@ -122,8 +122,8 @@ def failure_messages(data: FeedData) -> DataFrame:
 
 def arrival_time(data: FeedData, delivery_id: int) -> Column:
     """The delivery's arrival, used as the run time of a one-delivery import."""
-    row = data.deliveries.filter(F.col("delivery_id") == F.lit(delivery_id)).select("arrival").first()
-    return F.lit(row[0] if row else None).cast("timestamp")
+    row = data.deliveries.filter(F.col("delivery_id") == F.lit(delivery_id)).select(F.unix_micros("arrival")).first()
+    return instant(row[0] if row else None)
 
 
 def local_time(ts: Column) -> Column:

@@ -1,14 +1,9 @@
 """Applying many deliveries in arrival order.
 
-Flag and price tables replay in closed form (:func:`feedloom.operators.
-reconcile.replay`): one shuffle of all applied records by key, whatever the
-number of deliveries.
-
-The catalogue replays one delivery at a time: its steps (SKU fan-out,
-scoped pruning, resets that depend on the parent product) do not reduce to
-a per-key rule. Each step's tables are written as snapshots and read back,
-so the plan of delivery ``n`` never carries the lineage of deliveries
-``1..n-1`` and a lost executor recomputes one delivery at most.
+All tables replay in closed form, in a number of Spark jobs that does not depend
+on the number of deliveries: flag and price tables by
+:func:`feedloom.operators.reconcile.replay`, the catalogue by
+:mod:`feedloom.operators.catalogue_replay`.
 """
 
 from __future__ import annotations
@@ -17,12 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from feedloom.functions.times import local_clock
-from feedloom.operators import catalogue as cat
+from feedloom.functions.times import instant, local_clock
+from feedloom.operators import catalogue as cat, catalogue_replay as cr
 from feedloom.operators.deliveries import FLAG, PRICE, STOCK
 from feedloom.operators.reconcile import FLAGS, PRICES, replay
 from feedloom.plans.context import FeedData
-from feedloom.plans.imports import apply_stock_delivery, finish_log
+from feedloom.plans.imports import finish_log
 from feedloom.sources.snapshots import SnapshotStore
 
 
@@ -48,40 +43,41 @@ class StockReplay:
     metrics: dict[int, dict[str, int]]
 
 
-def replay_stock(
-    data: FeedData, store: SnapshotStore, catalogue: cat.Catalogue, skip: set[int] = frozenset()
-) -> StockReplay:
+def replay_stock(data: FeedData, store: SnapshotStore, catalogue: cat.Catalogue) -> StockReplay:
     """Apply every applicable stock delivery in arrival order.
 
     The run time of each delivery is its arrival (server-local clock for the
-    movement log and its retention). Returns the final catalogue, the
-    snapshot paths written last (not yet committed) and per-delivery step
-    counts (one small row collected per delivery).
+    movement log and its retention). Returns the final catalogue, its snapshot
+    paths (not yet committed) and per-delivery step counts.
     """
-    paths: dict[str, str] = {}
-    metrics: dict[int, dict[str, int]] = {}
-    movements: list[DataFrame] = []
-    last_as_of = None
-    stored_log = catalogue.log
-    for v in data.applied_in_order(STOCK):
-        d = v["delivery_id"]
-        if d in skip:
-            continue
-        as_of = local_clock(F.lit(v["arrival"]).cast("timestamp"))
-        written, m = apply_stock_delivery(data, d, catalogue, as_of, bool(v["flag"]), store)
-        movements.append(store.read(written.pop("movements")))
-        paths.update(written)
-        catalogue = cat.Catalogue(
-            products=store.read(written["shop_product"]),
-            skus=store.read(written["shop_product_skus"]),
-            warehouses=catalogue.warehouses,
-            stocks=store.read(written["shop_product_stocks"]),
-            log=stored_log,
-        )
-        metrics[d] = m
-        last_as_of = as_of
-    if movements:
-        log = finish_log(stored_log, movements, last_as_of)
-        paths["shop_product_stocks_log"] = store.write("shop_product_stocks_log", log)
-        catalogue.log = store.read(paths["shop_product_stocks_log"])
-    return StockReplay(catalogue, paths, metrics)
+    deliveries = data.applied_in_order(STOCK)
+    if not deliveries:
+        return StockReplay(catalogue, {}, {})
+    fulls = [v["apply_order"] for v in deliveries if v["flag"]]
+    written = lambda name, df: store.read(store.write(name, df))
+    applied = data.applied(STOCK).select("delivery_id", "seq")
+    listed = written("listed", cr.listings(data.stock_feed().join(applied, "delivery_id")))
+    given = written("given", cr.quantities(data.stock_entries.join(applied, "delivery_id")))
+
+    products = written("replayed_products", cr.replay_products(catalogue.products, listed, fulls))
+    skus = written("replayed_skus", cr.replay_skus(catalogue.skus, catalogue.products, listed, fulls))
+    stocks = cr.replay_stocks(catalogue.stocks, catalogue.products, catalogue.skus, catalogue.warehouses, listed, given, fulls)
+    stocks = written("replayed_stocks", stocks)
+    times = data.verdicts.select(F.col("apply_order").cast("long").alias("seq"), local_clock(F.col("arrival")).alias("datetime"))
+    movements = cr.replay_movements(stocks, given, catalogue.products, catalogue.warehouses, times)
+
+    last = local_clock(instant(deliveries[-1]["arrival"]))
+    paths = {
+        "shop_product": store.write("shop_product", products.drop("_ops")),
+        "shop_product_skus": store.write("shop_product_skus", skus.drop("_ops")),
+        "shop_product_stocks": store.write("shop_product_stocks", cr.final_stocks(stocks)),
+        "shop_product_stocks_log": store.write("shop_product_stocks_log", finish_log(catalogue.log, [movements], last)),
+    }
+    ops = [df.select(F.inline("_ops")) for df in (products, skus)]
+    ops.append(stocks.select(F.inline("states")).where("seq > 0").select("seq", "op"))
+    # A few counts per delivery.
+    metrics = {v["apply_order"]: dict.fromkeys(cat.STEP_COUNTS, 0) for v in deliveries}
+    for r in cr.change_counts(*ops).collect():
+        metrics[r["seq"]][r["op"]] = r["count"]
+    catalogue = cat.Catalogue(*(store.read(paths[n]) for n in CATALOGUE_TABLES[:2]), catalogue.warehouses, *(store.read(paths[n]) for n in CATALOGUE_TABLES[2:]))
+    return StockReplay(catalogue, paths, {v["delivery_id"]: cat.ordered_counts(metrics[v["apply_order"]]) for v in deliveries})

@@ -14,6 +14,7 @@ from feedloom.session import new_workspace
 from feedloom.sources.snapshots import SnapshotStore
 from feedloom.sources.tables import read_table, stream_table
 from feedloom.streaming.inbox import stream_inbox
+from feedloom.streaming.shards import stream_shards
 from feedloom.streaming.monitors import stream_movement_windows_from, stream_reject_counts_from
 
 
@@ -28,6 +29,12 @@ def inbox_stream_import(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_inbox(spark, base_dir, store, checkpoint)
 
 
+def shard_stream_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger of the price and stock deliveries that arrive in files of raw XML."""
+    store, checkpoint = _workspace(spark, "shard_stream_import")
+    return stream_shards(spark, base_dir, store, checkpoint)
+
+
 def stream_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     store, checkpoint = _workspace(spark, "stream_reject_counts")
     return stream_reject_counts_from(spark, base_dir, store, checkpoint)

@@ -20,13 +20,12 @@ with the ledger and the list of applied files.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
+from feedloom.functions.times import utc_datetime
 from feedloom.operators.deliveries import delivery_progress
 from feedloom.plans.context import FeedData
-from feedloom.plans.inbox import apply_inbox
+from feedloom.plans.inbox import LEDGER_COLUMNS, apply_inbox
 from feedloom.schemas import FEED_FILES
 from feedloom.sources.snapshots import SnapshotStore
 from feedloom.sources.tables import read_table, stream_table
@@ -58,6 +57,8 @@ def _first(deliveries: DataFrame) -> Row | None:
 
 
 class InboxStream:
+    source = "feed_files"
+
     def __init__(self, spark: SparkSession, base_dir: str, store: SnapshotStore, settle_seconds: int = 0):
         self.spark = spark
         self.base_dir = base_dir
@@ -96,16 +97,9 @@ class InboxStream:
         )
         return self.store.read(self.store.write("inbox_deliveries", per))
 
-    def process(self, batch: DataFrame, batch_id: int, drain: bool = False) -> None:
-        paths = self.store.current_paths()
-        files = self._arrived(paths, batch)
-        deliveries = self._deliveries(files, self._table(paths, "applied_files", "file_id long"), drain)
-        waiting = _first(deliveries.filter("open and not ready"))
-        due = _first(deliveries.filter("open").filter(_before(waiting)))
-        if due is None:
-            return
-
-        # The latest state that holds nothing from the first due delivery on.
+    def _state_before(self, paths: dict[str, str], deliveries: DataFrame, due: Row) -> tuple[int, dict[str, str], DataFrame]:
+        """The latest state that holds nothing from the delivery ``due`` on: the
+        number of deliveries in it, its tables, and the states up to it."""
         ledger = self._table(paths, "run_ledger", "delivery_id long")
         state = {name: path for name, path in paths.items() if name in STATE}
         earlier = self._table(paths, "earlier_states", EARLIER_STATES)
@@ -113,15 +107,25 @@ class InboxStream:
         keep = ledger.join(deliveries.filter(_before(due)), "delivery_id", "left_semi").count()
         if keep < done:
             done, state = earlier.filter(F.col("applied") <= keep).orderBy(F.desc("applied")).first()
-            ledger = self._table(state, "run_ledger", "delivery_id long")
         own = self.spark.createDataFrame([(done, state)], EARLIER_STATES)
-        earlier = earlier.filter(F.col("applied") < done).unionByName(own)
+        return done, state, earlier.filter(F.col("applied") < done).unionByName(own)
+
+    def process(self, batch: DataFrame, batch_id: int, drain: bool = False) -> None:
+        paths = self.store.current_paths()
+        files = self._arrived(paths, batch)
+        deliveries = self._deliveries(files, self._table(paths, "applied_files", "file_id long"), drain)
+        waiting = _first(deliveries.filter("open and not ready"))
+        due = _first(deliveries.filter("open").filter(_before(waiting)))
+        if due is None:
+            return
 
+        done, state, earlier = self._state_before(paths, deliveries, due)
+        ledger = self._table(state, "run_ledger", "delivery_id long")
         todo = deliveries.filter(_before(waiting)).join(ledger, "delivery_id", "left_anti").select("delivery_id", "last")
         # One row per delivery that this batch applies.
         rows = todo.collect()
         ids = [r["delivery_id"] for r in rows]
-        run_time = _dt.datetime.fromtimestamp(max(r["last"] for r in rows) / 1e6, _dt.timezone.utc)
+        run_time = utc_datetime(max(r["last"] for r in rows))
         now = files.filter(F.col("delivery_id").isin(ids))
         tables = {name: self.store.read(path) for name, path in state.items() if name in STORED_TABLES}
         data = FeedData(self.spark, self.base_dir, delivery_ids=ids, tables=tables | {"feed_files": now})
@@ -132,7 +136,7 @@ class InboxStream:
     def run(self, checkpoint: str, drain: bool = True) -> DataFrame | None:
         """Process every file available now, then apply what still waits,
         unless ``drain`` is off. Returns the ledger, if there is one yet."""
-        source = stream_table(self.spark, self.base_dir, "feed_files")
+        source = stream_table(self.spark, self.base_dir, self.source)
         q = (
             source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
@@ -142,7 +146,8 @@ class InboxStream:
         q.awaitTermination()
         if drain:
             self.process(self.spark.createDataFrame([], FEED_FILES), -1, drain=True)
-        return self.store.current("run_ledger")
+        ledger = self.store.current("run_ledger")
+        return None if ledger is None else ledger.select(*LEDGER_COLUMNS)
 
 
 def stream_inbox(

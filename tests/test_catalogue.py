@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import local_clock
+from feedloom.functions.times import instant, local_clock
 from feedloom.operators import catalogue as cat
 from feedloom.plans.context import FeedData
 from feedloom.plans.imports import stored_catalogue
@@ -23,7 +23,7 @@ def test_fused_equals_steps(spark, sf01):
         feed = data.stock_feed().filter(F.col("delivery_id") == d)
         entries = data.stock_entries.filter(F.col("delivery_id") == d)
         c = stored_catalogue(data)
-        as_of = local_clock(F.lit(v["arrival"]).cast("timestamp"))
+        as_of = local_clock(instant(v["arrival"]))
         for reset in (False, True):
             steps = cat.sync_stock(c, feed, entries, reset, as_of)
             fused = cat.fused_sync(c, feed, entries, reset, as_of)
