@@ -11,7 +11,8 @@ computing, and bounds that follow from the set sizes find them:
    a key can link. Common passages don't matter: a block must agree in full.
 2. Documents that share keys may still have only common passages in common.
    Similar sets also share one of their rarest n-grams, in any order of rarity
-   that is the same for all documents. Those that do form clusters.
+   that is the same for all documents, and have nearly the same size. Documents
+   that do so, class of sizes by class, form clusters.
 3. Within a cluster the product is computed in blocks against a bounded set of
    pivot documents, which adds up the overlaps; pairs below the size bound are
    dropped.
@@ -66,6 +67,14 @@ def size_classes(percent: int) -> np.ndarray:
     return np.array(tops)
 
 
+def classes(count: int, percent: int) -> tuple[int, ...]:
+    """The one or two size classes in which a set of ``count`` n-grams meets every
+    set that it can link to."""
+    tops = size_classes(percent)
+    own = int(np.searchsorted(tops, count))
+    return (own, own + 1) if count * 100 // percent > tops[own] else (own,)
+
+
 @lru_cache(maxsize=4096)
 def block_count(percent: int, top: int) -> tuple[int, int]:
     """Blocks for sets up to size ``top``, and how many a set may leave empty:
@@ -85,8 +94,7 @@ def block_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
     if not len(ngrams):
         return np.zeros(0, np.uint64)
     tops, keys = size_classes(percent), []
-    own = int(np.searchsorted(tops, len(ngrams)))
-    for kind in (own, own + 1) if len(ngrams) * 100 // percent > tops[own] else (own,):
+    for kind in classes(len(ngrams), percent):
         blocks, spare = block_count(percent, int(tops[kind]))
         dealt = ngrams
         for level in range(LEVELS):
@@ -143,9 +151,10 @@ def rarest(ngrams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, doc_id) of the rarest n-grams of every set. A sketch of fixed size
-    tells unique, rare and common ones apart; where it errs, documents share
-    more keys than they need to, never fewer."""
+    """(key, doc_id) of the rarest n-grams of every set, where doc_id is twice the
+    set's row, and one more in its second size class. A sketch of fixed size tells
+    unique, rare and common n-grams apart; where it errs, documents share more keys
+    than they need to, never fewer."""
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         for batch in batches:
@@ -155,14 +164,14 @@ def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
                 before = size[at - 1] if at else 0
                 stop = max(at + 1, int(np.searchsorted(size, before + BLOCK_NGRAMS, side="right")))
                 part = batch.slice(at, stop - at)
-                yield part.column("doc_id").to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in part.column("ngrams")]
+                yield part.column("row").to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in part.column("ngrams")]
                 at = stop
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in slices(batches):
             yield sketch.partial_sketch(np.concatenate(found), COMMON)
 
-    sets = sets.select("doc_id", "n", "ngrams")
+    sets = sets.select("row", "n", "ngrams")
     bits = sets.sparkSession.sparkContext.broadcast(sketch.merged_sketch(sets.mapInArrow(count, sketch.SCHEMA), 2, COMMON))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +179,13 @@ def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
             flat = np.concatenate(found)
             rarity = sum(sketch.may_repeat(part, flat).astype(np.int8) for part in bits.value)
             rarity = np.split(rarity, np.cumsum([len(x) for x in found])[:-1])
-            yield _keyed(ids, [rarest(x, r, percent) for x, r in zip(found, rarity)])
+            nodes, own = [], []
+            for row, ngrams, rare in zip(ids, found, rarity):
+                chosen = rarest(ngrams, rare, percent)
+                for second, kind in enumerate(classes(len(ngrams), percent)):
+                    nodes.append(2 * row + second)
+                    own.append(mix(chosen ^ mix(np.full(1, kind, np.uint64))))
+            yield _keyed(np.array(nodes, dtype=np.int64), own)
 
     return sets.mapInArrow(keys, "key long, doc_id long")
 
@@ -336,14 +351,17 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
         shared = shared.join(original, end).drop(end).withColumnRenamed("to", end)
     shared = saved(shared.where("a != b").distinct())
     chosen = shared.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(_sets(docs, saved(chosen), size))
+    sets = saved(_sets(docs, saved(chosen), size).withColumn("row", F.monotonically_increasing_id()))
     shared = _rare_keys(sets, percent).select(first.alias("a"), F.col("doc_id").alias("b"))
     clusters = connected_components(shared).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
-    # Per document: the group that links put it in so far (null for none), and
+    # From here on doc_id is that of _rare_keys: a document in one of its size
+    # classes. Per document: the group that links put it in so far (null for none), and
     # whether it was a pivot and so has been compared with its whole cluster.
+    row = F.shiftright("doc_id", 1).alias("row")
+    with_sets = lambda df: sets.select("row", "ngrams").join(df.select("*", row), "row").drop("row")
     state = saved(
-        sets.select("doc_id", "n").join(clusters, "doc_id")
+        sets.select("row", "n").join(clusters.select("*", row), "row")
         .select("doc_id", "cluster", "n", F.lit(None).cast("long").alias("group"), F.lit(False).alias("pivot"))
     )
     order = Window.partitionBy("cluster").orderBy("doc_id")
@@ -358,12 +376,12 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
             .where(F.col("rank") <= PIVOTS)
             .withColumn("before", F.sum("n").over(order) - F.col("n"))
             .where(F.col("before") < PIVOT_NGRAMS)
-            .select("doc_id", "cluster", F.coalesce("group", "doc_id").alias("group"))
+            .select("doc_id", "cluster", "n", F.coalesce("group", "doc_id").alias("group"))
         )
         if pivots.isEmpty():
             break
-        busy = state.join(pivots.select("cluster").distinct(), "cluster", "left_semi").select("doc_id", "cluster", "group")
-        found = saved(_compare(sets.join(busy, "doc_id"), sets.join(pivots, "doc_id"), percent))
+        busy = state.join(pivots.select("cluster").distinct(), "cluster", "left_semi").select("doc_id", "cluster", "group", "n")
+        found = saved(_compare(with_sets(busy), with_sets(pivots), percent))
         members = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("group").alias("new"))
         names = found.where("doc_id is null").select("cluster", "group", "other").distinct()
         names = names.groupBy("cluster").applyInArrow(_merge_groups, "group long, name long")
@@ -382,8 +400,10 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
             ),
             "groups",
         )
-    grouped = state.where("group is not null").select(F.col("doc_id").alias("node"), "group")
-    return grouped.join(grouped.groupBy("group").agg(F.min("node").alias("component")), "group").select("node", "component")
+    # Both size classes of a document lead to the same document.
+    grouped = saved(state.where("group is not null").select(row, "group").join(sets.select("row", "doc_id"), "row"))
+    firsts = grouped.groupBy("group").agg(F.min("doc_id").alias("b"))
+    return connected_components(grouped.join(firsts, "group").select(F.col("doc_id").alias("a"), "b"))
 
 
 def ngram_jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
