@@ -24,8 +24,10 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     model = train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    # Columns of the documents may have any names.
+    plain = docs.toDF(*(name if name == "text" else f"_{i}" for i, name in enumerate(docs.columns)))
+    found = identify(plain, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
+    return found.select(plain.columns).toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,8 +40,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str)
     if ids["rows"] != ids["different"]:
         numbered = saved(docs.orderBy(F.asc_nulls_last("doc_id")).withColumn("_row", F.monotonically_increasing_id()))
     found = similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    copies = found.where("component_id != doc_id").select(F.col("doc_id").alias("_row")).distinct()
-    return numbered.join(copies.hint("shuffle_hash"), "_row", "left_anti").select(docs.columns)
+    # As a written table its size is known, so texts only move if it is large.
+    copies = saved(found.where("component_id != doc_id").select(F.col("doc_id").alias("_row")).distinct())
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
