@@ -3,7 +3,7 @@ import random
 import corpus_pipeline
 from tests.llm.corpora import words
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, component_id string"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, component_id string, score string, lang_pred string"
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -22,7 +22,7 @@ def test_stages_take_effect(spark, tmp_path):
         8: "",
         9: " ".join([*(long := words(rng, 900)), *item, "end"]),
     }
-    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), "x") for i, t in texts.items()], COLUMNS)
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), "x", "y", "z") for i, t in texts.items()], COLUMNS)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -49,7 +49,7 @@ def test_rows_without_labels_or_ids(spark, tmp_path):
         (5, third), (6, ["12", "34"]), (None, ["!"]),
         (7, [*words(rng, 60), *item]), (None, [*words(rng, 60), *item]),
     ]
-    docs = spark.createDataFrame([(i, " ".join(t), None, "s", 0, "x") for i, t in rows], COLUMNS)
+    docs = spark.createDataFrame([(i, " ".join(t), None, "s", 0, "x", "y", "z") for i, t in rows], COLUMNS)
     spark.createDataFrame([(0, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, str(tmp_path)).cache()
