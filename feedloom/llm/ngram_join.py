@@ -31,7 +31,7 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from feedloom.llm import sketch
 from feedloom.llm.components import connected_components
@@ -291,12 +291,20 @@ def join_to_pivots(rows: pa.Table, pivots: pa.Table, percent: int) -> tuple[list
     return members, pairs
 
 
-def _compare(rows: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+def _compare(rows: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Run ``join_to_pivots`` on every cluster, in parts of bounded size.
-    Returns cluster, doc_id (null for pairs of groups), group and other."""
+    Returns cluster, doc_id (null for pairs of groups), group and other.
+
+    The parts are dealt before the n-grams join in, so these move once."""
     parts = rows.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    columns = ["cluster", "part", "doc_id", "group", "ngrams"]
+
+    def dealt(df: DataFrame, part: Column) -> DataFrame:
+        row = F.shiftright("doc_id", 1).alias("row")
+        places = saved(df.join(parts, "cluster").select("cluster", part.alias("part"), "doc_id", "group", row))
+        return sets.select("row", "ngrams").join(places, "row").select(columns)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         members, pairs = join_to_pivots(left, right, percent) if left.num_rows and right.num_rows else ([], [])
@@ -305,10 +313,9 @@ def _compare(rows: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
         cluster = [left.column("cluster")[0].as_py()] * len(found) if found else []
         return pa.table([pa.array(c, pa.int64()) for c in (cluster, *columns)], names=["cluster", "doc_id", "group", "other"])
 
-    columns = ["cluster", "part", "doc_id", "group", "ngrams"]
+    right = dealt(pivots, every).toDF(*columns).groupBy("cluster", "part")
     return (
-        rows.join(parts, "cluster").withColumn("part", own).select(columns).groupBy("cluster", "part")
-        .cogroup(pivots.join(parts, "cluster").withColumn("part", every).select(columns).toDF(*columns).groupBy("cluster", "part"))
+        dealt(rows, own).groupBy("cluster", "part").cogroup(right)
         .applyInArrow(compare, "cluster long, doc_id long, group long, other long")
     )
 
@@ -359,7 +366,6 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
     # classes. Per document: the group that links put it in so far (null for none), and
     # whether it was a pivot and so has been compared with its whole cluster.
     row = F.shiftright("doc_id", 1).alias("row")
-    with_sets = lambda df: sets.select("row", "ngrams").join(df.select("*", row), "row").drop("row")
     state = saved(
         sets.select("row", "n").join(clusters.select("*", row), "row")
         .select("doc_id", "cluster", "n", F.lit(None).cast("long").alias("group"), F.lit(False).alias("pivot"))
@@ -376,12 +382,12 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
             .where(F.col("rank") <= PIVOTS)
             .withColumn("before", F.sum("n").over(order) - F.col("n"))
             .where(F.col("before") < PIVOT_NGRAMS)
-            .select("doc_id", "cluster", "n", F.coalesce("group", "doc_id").alias("group"))
+            .select("doc_id", "cluster", F.coalesce("group", "doc_id").alias("group"))
         )
         if pivots.isEmpty():
             break
         busy = state.join(pivots.select("cluster").distinct(), "cluster", "left_semi").select("doc_id", "cluster", "group", "n")
-        found = saved(_compare(with_sets(busy), with_sets(pivots), percent))
+        found = saved(_compare(busy, pivots, sets, percent))
         members = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("group").alias("new"))
         names = found.where("doc_id is null").select("cluster", "group", "other").distinct()
         names = names.groupBy("cluster").applyInArrow(_merge_groups, "group long, name long")
