@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from feedloom.functions.keys import fold
 from feedloom.functions.parsing import parse_decimal
 from feedloom.plans import jobs
-from feedloom.plans.inbox import run_inbox
+from feedloom.plans.imports import arrival_time
+from feedloom.plans.inbox import latest_arrival, run_inbox
 from feedloom.schemas import TABLES
 from feedloom.sources.snapshots import SnapshotStore
 from feedloom.sources.xml_scan import scan_xml, xml_records
@@ -93,3 +96,18 @@ def test_values(spark):
     value, code = parse_decimal("price", 2, 13)
     found = values.select(value.cast("string").alias("v"), code.alias("c"), fold("id").alias("k")).collect()
     assert [tuple(r) for r in found] == [("0.00", None, "ab  \n"), ("0.00", None, "ab"), (None, "overflow", " ab")]
+
+
+def test_arrivals_pass_through_the_program_in_any_time_zone(spark, monkeypatch):
+    # Half past midnight UTC is in the hour that Berlin has twice that night.
+    files = spark.sql("SELECT 1L AS delivery_id, timestamp'2026-10-25 00:30:00Z' AS received_at")
+    data = SimpleNamespace(files=files, deliveries=files.withColumnRenamed("received_at", "arrival"))
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        assert latest_arrival(data) == ARRIVAL
+        found = spark.range(1).select(F.unix_micros(arrival_time(data, 1)), F.unix_micros(F.lit(latest_arrival(data)))).first()
+        assert set(found) == {int(ARRIVAL.timestamp()) * 10**6}
+    finally:
+        monkeypatch.undo()
+        time.tzset()
