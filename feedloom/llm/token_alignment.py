@@ -145,7 +145,7 @@ _PARTS = pa.schema([
     ("row", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()), ("exact", pa.bool_()),
     ("head_a", _IDS), ("head_b", _IDS), ("closed", pa.string()), ("links_a", _IDS), ("links_b", _IDS),
     ("tail_a", _IDS), ("tail_b", _IDS), ("groups", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
-])
+])
 PARTS_SCHEMA = (
     "row long, doc_id long, part long, exact boolean, head_a array<long>, head_b array<long>, closed string, "
     "links_a array<long>, links_b array<long>, tail_a array<long>, tail_b array<long>, groups long, n_a long, n_b long"
@@ -208,7 +208,7 @@ def _long_alignments(docs: DataFrame, files: tuple[str, str], part_chars: int) -
 _ALIGNED = pa.schema([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
     ("groups", pa.string()), ("links", pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())]))),
-])
+])
 ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int, times: int>>"
 
 
