@@ -397,7 +397,7 @@ def stock_metrics(sync: StockSync) -> dict[str, int]:
 # Steps whose changed rows are counted.
 STEP_COUNTS = (
     "products_updated", "skus_updated", "stocks_inserted", "stocks_changed", "stocks_pruned", "products_reset", "skus_reset", "stocks_deleted",
-)
+)
 
 
 def ordered_counts(c: dict[str, int]) -> dict[str, int]:

@@ -132,7 +132,7 @@ def replay_stocks(
         .select(
             "sku_id", "stock_id", "product_id", "count", "own_listed", "own_given",
             F.coalesce("exists", F.lit(False)).alias("exists"), F.col("stock_key").isNotNull().alias("known"), F.lit(True).alias("stored"),
-        )
+        )
     )
     first = keyed.groupBy("product_key").agg(F.min("product_id").alias("new_product"))
     fed = (
@@ -153,7 +153,7 @@ def replay_stocks(
         there.alias("alive"), there.alias("own"), F.col("count").cast(COUNT).alias("count"),
         zero.alias("fed"), zero.alias("own_fed"), zero.alias("listed"),
         F.when(there, F.array(state(zero, F.lit("stored"), F.col("product_id"), F.col("count")))).otherwise(F.array().cast(STATES)).cast(STATES).alias("states"),
-    )
+    )
 
     def step(was: Column, event: Column) -> Column:
         kind, seq = event["kind"], event["seq"]
@@ -208,7 +208,7 @@ def replay_movements(replayed: DataFrame, given: DataFrame, products: DataFrame,
         "product_id", "sku_id", "stock_id", "stock_name",
         before.alias("before_count"), F.col("after").alias("after_count"), (F.col("after") - before).cast(COUNT).alias("diff_count"),
         F.lit(MOVEMENT_TYPE).alias("type"), F.lit(MOVEMENT_DESCRIPTION).alias("description"), "datetime",
-    )
+    )
 
 
 def change_counts(*operations: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ LEDGER = "delivery_id long, feed string, status string, valid_records long, reje
 METRICS = (
     "db_inserted", "db_updated", "db_deleted",
     "products_updated", "skus_updated", "stocks_upserted", "products_reset", "skus_reset", "stocks_deleted",
-)
+)
 
 
 class ShardStream(InboxStream):

@@ -26,7 +26,7 @@ def as_inbox(spark, base, folder):
     described = files.select(
         "file_id", "delivery_id", "file_name", F.col("complete_at").alias("received_at"), F.length("content").cast("long").alias("size_bytes"),
         F.lit(None).cast("string").alias("export_date"), F.lit(None).cast("string").alias("flag_text"),
-    )
+    )
     tables = {"feed_files": described, "feed_xml": files.select("file_id", "content")}
     tables |= {name: spark.createDataFrame([], TABLES[name]) for name in ("price_feed_lines", "stock_feed_lines")}
     for name in TABLES:
