@@ -10,6 +10,7 @@ leaves the previous state current.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -20,6 +21,8 @@ from feedloom.operators import ledger
 from feedloom.operators.deliveries import FLAG, PRICE, STOCK
 from feedloom.operators.reconcile import FLAGS, PRICES, KeyedTable, label_rows, next_table
 from feedloom.plans.context import FeedData
+from feedloom.schemas import TABLES
+from feedloom.sources.parts import PART_ROWS, PartedTable, key_part, month_part
 from feedloom.sources.snapshots import SnapshotStore
 
 
@@ -131,31 +134,78 @@ def local_time(ts: Column) -> Column:
     return local_clock(ts)
 
 
-def write_keyed_import(
-    store: SnapshotStore, data: FeedData, result: KeyedImport, table_name: str, history: DataFrame
-) -> dict[str, DataFrame]:
-    """Write next table, quarantine and history together; commit at once.
+def import_keyed(data: FeedData, delivery_id: int, feed: str, store: SnapshotStore) -> DataFrame:
+    """Apply one flag or price delivery; write and commit the next table, the
+    quarantine and the history together. Returns the next table.
 
-    The labelled rows and the rejects are each computed once (persisted)
-    and feed the table, the counts and the report.
+    The store keeps the table in parts by the hash of its keys. The first import
+    takes the stored table of the data folder and splits it. From then on, a
+    partial delivery reads and writes only the parts that hold keys of its own,
+    and a delivery that does not apply none; a full snapshot concerns all parts.
     """
-    run_time = arrival_time(data, result.delivery_id)
-    labelled = result.labelled.persist()
-    rej = data_rejects(data).filter(F.col("delivery_id") == F.lit(result.delivery_id)).persist()
+    spec, name = (PRICES, "warehouses") if feed == PRICE else (FLAGS, "tbl_prod_dop")
+    table = PartedTable(store, name, TABLES[name])
+    folders = table.folders()
+    kept: dict[str, str] = {}
+    if folders:
+        parts = int(next(iter(folders)).split("-")[0])
+        v = data.verdict_of(delivery_id)
+        touched = set()
+        if v is not None and v["apply"] and v["feed"] == feed:
+            staged = data.staged_prices() if feed == PRICE else data.staged_flags()
+            own = staged.filter(F.col("delivery_id") == F.lit(delivery_id)).select(key_part(spec.keys, parts))
+            touched = set(folders) if v["flag"] else {r[0] for r in own.distinct().collect()}
+        kept = {part: folder for part, folder in folders.items() if part not in touched}
+        stored = table.read({part: folder for part, folder in folders.items() if part in touched})
+    else:
+        stored = getattr(data.t, name) if folders is None else table.read({})
+        parts = 1 + stored.count() // PART_ROWS
+    history = store.current("import_reports")
+
+    # The labelled rows and the rejects feed the table, the counts and the report.
+    result = keyed_import(data, delivery_id, feed, stored)
+    result.labelled = result.labelled.persist()
+    rej = data_rejects(data).filter(F.col("delivery_id") == F.lit(delivery_id)).persist()
     try:
-        result = KeyedImport(result.delivery_id, result.applied, result.flag, labelled, result.table)
-        spec = PRICES if table_name == "warehouses" else FLAGS
-        paths = {
-            "rejects": store.write("rejects", rej),
-            table_name: store.write(table_name, next_table(labelled, spec)),
-        }
-        report = delivery_report(data, result.delivery_id, keyed_metrics(result), run_time, rej)
+        folders, paths = table.write(next_table(result.labelled, spec), key_part(spec.keys, parts), kept)
+        paths["rejects"] = store.write("rejects", rej)
+        report = delivery_report(data, delivery_id, keyed_metrics(result), arrival_time(data, delivery_id), rej)
+        history = data.t.import_reports if history is None else history
         paths["import_reports"] = store.write("import_reports", history.unionByName(report))
-        store.commit(paths, label=f"{table_name}:{result.delivery_id}")
+        store.commit(paths, label=f"{name}:{delivery_id}")
     finally:
-        labelled.unpersist()
+        result.labelled.unpersist()
         rej.unpersist()
-    return {name: store.read(p) for name, p in paths.items()}
+    return table.read(folders)
+
+
+def retain_log_parts(log: DataFrame, as_of: _dt.datetime | None, store: SnapshotStore) -> DataFrame:
+    """Drop movements older than a year before ``as_of`` (default: the latest
+    movement) and commit the rest. Returns the log.
+
+    The store keeps the log in parts by month; the first run takes ``log`` and
+    splits it. Older months are dropped unread, and only the month of the limit is
+    filtered and written again.
+    """
+    table = PartedTable(store, "shop_product_stocks_log", TABLES["shop_product_stocks_log"])
+    month = month_part("datetime")
+    folders = table.folders()
+    if folders is None:
+        folders, paths = table.write(log, month, {})
+        store.commit(paths, "log by month")
+    months = {int(part): part for part in folders if part != "none"}
+    if not months:
+        return table.read(folders)
+    if as_of is None:
+        latest = months[max(months)]
+        as_of = table.read({latest: folders[latest]}).agg(F.max("datetime")).first()[0]
+    limit = (as_of.year - 1) * 100 + as_of.month
+    at_limit = {part: folders[part] for m, part in months.items() if m == limit}
+    kept = {part: folder for part, folder in folders.items() if part == "none" or int(part) > limit}
+    rows = cat.retain_log(table.read(at_limit), F.lit(as_of).cast("timestamp_ntz"))
+    folders, paths = table.write(rows, month, kept)
+    store.commit(paths, "log retention")
+    return table.read(folders)
 
 
 # ------------------------------------------------------------------ stock

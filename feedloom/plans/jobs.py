@@ -40,20 +40,26 @@ def _store(spark: SparkSession, job: str) -> SnapshotStore:
 # ---------------------------------------------------------------- imports
 
 
-def price_feed_import(spark: SparkSession, base_dir: str, delivery_id: int | None = None) -> DataFrame:
-    """Next ``warehouses`` state after one price delivery (written, committed)."""
+def price_feed_import(
+    spark: SparkSession, base_dir: str, delivery_id: int | None = None, store: SnapshotStore | None = None
+) -> DataFrame:
+    """Next ``warehouses`` state after one price delivery (written, committed).
+
+    With a ``store`` of earlier imports, the delivery applies to the table there.
+    """
     data, d = _one(spark, base_dir, PRICE, delivery_id)
-    result = im.price_import(data, d)
-    out = im.write_keyed_import(_store(spark, "price_feed_import"), data, result, "warehouses", data.t.import_reports)
-    return out["warehouses"]
+    return im.import_keyed(data, d, PRICE, store or _store(spark, "price_feed_import"))
 
 
-def flag_feed_import(spark: SparkSession, base_dir: str, delivery_id: int | None = None) -> DataFrame:
-    """Next ``tbl_prod_dop`` state after one flag delivery (written, committed)."""
+def flag_feed_import(
+    spark: SparkSession, base_dir: str, delivery_id: int | None = None, store: SnapshotStore | None = None
+) -> DataFrame:
+    """Next ``tbl_prod_dop`` state after one flag delivery (written, committed).
+
+    With a ``store`` of earlier imports, the delivery applies to the table there.
+    """
     data, d = _one(spark, base_dir, FLAG, delivery_id)
-    result = im.flag_import(data, d)
-    out = im.write_keyed_import(_store(spark, "flag_feed_import"), data, result, "tbl_prod_dop", data.t.import_reports)
-    return out["tbl_prod_dop"]
+    return im.import_keyed(data, d, FLAG, store or _store(spark, "flag_feed_import"))
 
 
 def stock_feed_import(spark: SparkSession, base_dir: str, delivery_id: int | None = None) -> DataFrame:
@@ -253,13 +259,13 @@ def run_history_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.history
 
 
-def stock_log_retention(spark: SparkSession, base_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
+def stock_log_retention(
+    spark: SparkSession, base_dir: str, as_of: _dt.datetime | None = None, store: SnapshotStore | None = None
+) -> DataFrame:
+    """The movement log without rows older than a year before ``as_of``
+    (written by month, committed). With a ``store`` of an earlier run, the log there."""
     log = FeedData(spark, base_dir).t.shop_product_stocks_log
-    if as_of is None:
-        as_of = log.agg(F.max("datetime")).first()[0]
-    kept = cat.retain_log(log, F.lit(as_of).cast("timestamp_ntz"))
-    store = _store(spark, "stock_log_retention")
-    return store.write_and_commit({"shop_product_stocks_log": kept}, "log retention")["shop_product_stocks_log"]
+    return im.retain_log_parts(log, as_of, store or _store(spark, "stock_log_retention"))
 
 
 # ------------------------------------------------------------ field parsers

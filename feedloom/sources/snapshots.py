@@ -37,9 +37,13 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self.ledger_path = f"{self.root}/_commits"
 
+    @staticmethod
+    def new_id() -> str:
+        return uuid.uuid4().hex
+
     def write(self, name: str, df: DataFrame, partitions: int | None = None) -> str:
         """Write ``df`` as a new snapshot directory of table ``name``."""
-        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{self.new_id()}"
         out = df if partitions is None else df.repartition(partitions)
         out.write.mode("errorifexists").parquet(path)
         return path
