@@ -24,6 +24,7 @@ _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # What an unknown character scores below the worst entry.
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 1 << 18
+CACHED_LENGTH = 24  # in texts without spaces, words are long and rarely come again
 
 
 def vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -43,25 +44,30 @@ def word_counter(entries: list[tuple[str, float]]) -> Callable[[str], int]:
         automaton.add_word(piece, (len(piece), score))
     automaton.make_automaton()
     unknown = min(score for _, score in entries) - UNKNOWN_PENALTY
+    # No token reaches further back, so that words of any length need little memory.
+    kept = 1 + max(len(piece) for piece, _ in entries)
 
     def count(word: str) -> int:
-        starts: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, (length, score) in automaton.iter(word):
-            starts[end + 1 - length].append((length, score))
-        # Best score, tokens, and whether the last one is unknown.
-        best: list[tuple[float, int, bool] | None] = [(0.0, 0, False), *[None] * len(word)]
-        for at, found in enumerate(starts):
-            total, tokens, after_unknown = best[at]
-            known = False
-            for length, score in found:
+        # Up to each place: best score, tokens, and whether the last one is unknown.
+        best = [(0.0, 0, False)] * kept
+        matches = automaton.iter(word)  # by their end, longer ones first
+        match = next(matches, None)
+        for at in range(len(word)):
+            own, known = None, False
+            while match is not None and match[0] == at:
+                length, score = match[1]
+                total, tokens, _ = best[(at + 1 - length) % kept]
+                if own is None or total + score > own[0]:
+                    own = (total + score, tokens + 1, False)
                 known = known or length == 1
-                if best[at + length] is None or total + score > best[at + length][0]:
-                    best[at + length] = (total + score, tokens + 1, False)
+                match = next(matches, None)
             if not known:
-                if best[at + 1] is None or total + unknown > best[at + 1][0]:
+                total, tokens, after_unknown = best[at % kept]
+                if own is None or total + unknown > own[0]:
                     # Neighbouring unknown characters are one token.
-                    best[at + 1] = (total + unknown, tokens + (not after_unknown), True)
-        return best[-1][1]
+                    own = (total + unknown, tokens + (not after_unknown), True)
+            best[(at + 1) % kept] = own
+        return best[len(word) % kept][1]
 
     return count
 
@@ -69,8 +75,8 @@ def word_counter(entries: list[tuple[str, float]]) -> Callable[[str], int]:
 def text_counter(entries: list[tuple[str, float]]) -> Callable[[str | None], int]:
     """Tokens of a text; null has none.
 
-    Words are counted one by one, each with all spaces before it, and known ones
-    are looked up. That needs a vocabulary with the single space and without
+    Words are counted one by one, each with all spaces before it, and known short
+    ones are looked up. That needs a vocabulary with the single space and without
     entries that go on from a word into the space behind it. With any other one,
     texts are counted as a whole.
     """
@@ -82,7 +88,10 @@ def text_counter(entries: list[tuple[str, float]]) -> Callable[[str | None], int
         marked = (text or "").replace(" ", SPACE)
         if marked and marked[0] != SPACE:
             marked = SPACE + marked
-        return sum(known(word[0]) for word in _WORD.finditer(marked)) if by_word else count(marked)
+        if not by_word:
+            return count(marked)
+        words = (word[0] for word in _WORD.finditer(marked))
+        return sum(known(word) if len(word) <= CACHED_LENGTH else count(word) for word in words)
 
     return total
 

@@ -28,7 +28,7 @@ def test_small_vocabularies_with_ties():
 
 def test_documents(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    texts = ["", None, "Hello  world", " the tie the tie", "日本 ☃☃☃ x\n\ty", "word " * 5000, "x" * 3000,
+    texts = ["", None, "Hello  world", " the tie the tie", "日本 ☃☃☃ x\n\ty", "word " * 5000, "x" * 3000, "日本語の長い文章です" * 2000,
              "a        b", "def f(x):\n    if x:\n        return  1   \n", "   ", "☃   ☃ "]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
     exact = tokenizer(vocabulary(model))
