@@ -13,13 +13,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedloom.llm.tables import read
 from feedloom.llm.words import hash_runs, mix, text_slices, window_hashes
 
 UNKNOWN = "und"
 ORDERS = (5, 4, 3, 2, 1)
+# Added to every count, so that what a language lacks does not rule it out. Small, since it
+# would favour languages with few documents.
+UNSEEN = 0.05
 
 
 @lru_cache(maxsize=1)
@@ -93,17 +96,21 @@ class LanguageModel:
         return names, np.where(has_letters, score, 0.0)
 
 
-def train(docs: DataFrame, per_language: int = 2000, vocabulary: int = 60_000) -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     """Fit a model on the texts and lang values of ``docs``.
 
-    At most ``per_language`` documents of each language are used, those with
-    the smallest hash of their doc_id, and at most ``vocabulary`` of the most
-    frequent words and n-grams of each length are kept.
+    Of a language with more than ``per_language`` documents about that many are
+    used, chosen by a hash of each row. All words and n-grams that occur in them
+    more than once are kept.
     """
-    rows = docs.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("lang", "doc_id").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
-    sample = rows.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", "text")
+    # One row per language, each of which is a column of the model.
+    sizes = docs.where("lang is not null").groupBy("lang").count().collect()
+    if not sizes:
+        return LanguageModel([], {}, {})
+    languages = sorted(r["lang"] for r in sizes)
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    sample = docs.where("text is not null").where(place < share[F.col("lang")]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
@@ -126,24 +133,23 @@ def train(docs: DataFrame, per_language: int = 2000, vocabulary: int = 60_000) -
                     )
 
     counts = sample.mapInArrow(count, "unit int, hash long, lang string, n long")
-    per_hash = counts.groupBy("unit", "hash", "lang").agg(F.sum("n").alias("n")).groupBy("unit", "hash")
-    per_hash = per_hash.agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    frequent = Window.partitionBy("unit").orderBy(F.desc("total"), "hash")
-    table = per_hash.where("total > 1").withColumn("_n", F.row_number().over(frequent)).where(F.col("_n") <= vocabulary)
-    found = table.select("unit", "hash", "by").collect()
+    by_language = [F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)) for name in languages]
+    table = counts.groupBy("unit", "hash").agg(F.array(*by_language).alias("by"), F.sum("n").alias("total"))
+    found = table.where("total > 1").select("unit", "hash", "by").toArrow().combine_chunks()
+    units, hashes = (found.column(c).to_numpy() for c in ("unit", "hash"))
+    n = found.column("by").combine_chunks().flatten().to_numpy().reshape(-1, len(languages)).astype(float)
 
-    languages = sorted({name for r in found for name in r["by"]})
+    seen = n.sum(axis=0) > 0
     known, shares = {}, {}
     for unit in (0, *ORDERS):
-        own = [r for r in found if r["unit"] == unit]
-        hashes = np.array([r["hash"] for r in own], dtype=np.int64).view(np.uint64)
-        n = np.array([[r["by"].get(name, 0) for name in languages] for r in own], dtype=float)
-        n = n.reshape(len(own), len(languages))
-        frequency = (n + 0.5) / (n.sum(axis=0) + 1)
-        order = np.argsort(hashes)
-        known[unit] = hashes[order]
+        own = units == unit
+        frequency = n[own][:, seen] + UNSEEN
+        frequency /= frequency.sum(axis=0)
+        unsigned = hashes[own].view(np.uint64)
+        order = np.argsort(unsigned)
+        known[unit] = unsigned[order]
         shares[unit] = np.log(frequency / frequency.sum(axis=1, keepdims=True))[order]
-    return LanguageModel(languages, known, shares)
+    return LanguageModel([name for name, ok in zip(languages, seen) if ok], known, shares)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -29,6 +29,17 @@ def test_no_labelled_rows(spark):
     assert identify(docs, model).first()["lang_pred"] == "und"
 
 
+def test_size_of_the_sample(spark):
+    rng = random.Random(5)
+    rows = [(None if i % 2 else i, f"common {made_up_words(rng, ['ba', 'mo', 'ti'], 3)}", "aa") for i in range(1000)]
+    rows += [(i, "škaž common", "rare") for i in range(3)] + [(1, None, "no text"), (2, "12", "no letters")]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=100)
+    assert model.languages == ["aa", "rare"]
+    # All documents of the small language are used, and no word of it is lost to the large one.
+    docs = spark.createDataFrame([(1, "škaž"), (2, "bamoti")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in identify(docs, model).orderBy("doc_id").collect()] == ["rare", "aa"]
+
+
 def test_held_out_accuracy(spark, sf01):
     found = language_identification(spark, sf01)
     docs = spark.read.parquet(f"{sf01}/documents.parquet").where("lang is not null").select("doc_id", "lang")
