@@ -24,6 +24,7 @@ BITS = 32
 TREES = 24
 BLOCK_VECTORS = 1 << 13
 BLOCK_QUERIES = 1 << 10
+LEAST = 1 << 10
 
 
 def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -73,9 +74,10 @@ class PrefixForest:
             yield np.flatnonzero(found)
 
 
-def is_usable(vector: Column) -> Column:
+def is_usable(name: str) -> Column:
     """Neither null, empty nor zero, and with finite components only."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    vector = F.col(name)
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
@@ -85,9 +87,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, share: float
     embedding. A query is no neighbour of its own id; ties go to the smaller id.
 
     ``share`` is the part of each block that is compared exactly, at least: the
-    price of recall. Only vectors of the same length are compared.
+    price of recall. A search also ends with no fewer than ``LEAST`` candidates a
+    block, if there are so many. Only vectors of the same length are compared.
     """
-    usable = lambda df: df.where(is_usable(F.col("embedding"))).select(
+    usable = lambda df: df.where(is_usable("embedding")).select(
         "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("size")
     )
     vectors, queries = usable(vectors), usable(queries)
@@ -105,7 +108,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, share: float
             own, to = (
                 t.column("embedding").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (block, asked)
             )
-            found = PrefixForest(own).candidates(to, max(count + 1, int(share * len(ids))))
+            found = PrefixForest(own).candidates(to, max(count + 1, LEAST, int(share * len(ids))))
             for query, vector, near in zip(ask, to, found):
                 near = near[ids[near] != query]
                 score = cosines(own[near], vector)

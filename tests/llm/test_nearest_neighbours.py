@@ -1,7 +1,11 @@
+import os
+
 import numpy as np
+import pytest
 
 from feedloom.llm import nearest_neighbours
-from feedloom.llm.nearest_neighbours import cosines, nearest
+from feedloom.llm.nearest_neighbours import cosines, is_usable, nearest
+from tests.conftest import data_root
 
 
 def exact(vectors, query, count):
@@ -31,3 +35,13 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [1.0])], "vec_id long, embedding array<float>")
     assert [(r["vec_id"], r["rank"]) for r in nearest(table, table.where("vec_id = 0")).collect()] == [(1, 1)]
     assert nearest(table.limit(0), table).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
+def test_recall_of_the_query(spark, folder):
+    base = os.path.join(data_root(), folder)
+    rows = spark.read.parquet(f"{base}/embeddings.parquet").where(is_usable("embedding")).select("vec_id", "embedding").collect()
+    vectors = {r["vec_id"]: np.array(r["embedding"], dtype=float) for r in rows}
+    pairs = {(q, i) for q in vectors if q % 50 == 0 for i, _ in exact(vectors, q, 5)}
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours.nearest_neighbours(spark, base).collect()}
+    assert len(found) == len(pairs) and len(found & pairs) >= 0.9 * len(pairs)
