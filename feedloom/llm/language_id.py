@@ -20,6 +20,7 @@ from feedloom.llm.words import hash_runs, mix, text_slices, window_hashes
 
 UNKNOWN = "und"
 ORDERS = (5, 4, 3, 2, 1)
+SLICE_BYTES = 1 << 20  # texts worked on at once; the arrays take some 50 times as much
 # Added to every count, so that what a language lacks does not rule it out. Small, since it
 # would favour languages with few documents.
 UNSEEN = 0.05
@@ -113,7 +114,7 @@ def train(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     sample = docs.where("text is not null").where(place < share[F.col("lang")]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", SLICE_BYTES)):
             codes, length, row = letter_runs(batch)
             names, language = np.unique(batch.column("lang").to_pylist(), return_inverse=True)
             for unit in (0, *ORDERS):
@@ -159,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = docs.columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in (part for whole in batches for part in text_slices(whole, "text", SLICE_BYTES)):
             language, score = shared.value.predict(batch)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(language, pa.string()), pa.array(score)], [*names, "lang_pred", "score"]
