@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from feedloom.operators import audits
 from feedloom.plans.context import FeedData
+from tests.compare import shuffled_rows
 
 
 def test_late_and_gaps_brute_force(spark, sf01):
@@ -59,6 +60,23 @@ def test_resent_deliveries_brute_force(spark, sf01):
     assert got == expected
 
 
+def test_resent_deliveries_move_only_records_of_equal_deliveries(spark):
+    from feedloom.plans.monitors import resent
+
+    hours = {1: 5, 2: 4, 3: 3, 4: 2, 5: 1}
+    files = spark.createDataFrame(
+        [(10, 1, hours[1]), (20, 2, hours[2]), (21, 2, hours[2]), (30, 3, hours[3]), (40, 4, hours[4]), (50, 5, hours[5])],
+        "file_id long, delivery_id long, received_at int",
+    )
+    # Delivery 1 repeats 2, which came in two files; 4 has other values, 5 its nulls elsewhere.
+    small = [(10, 1, "a", None), (10, 2, "b", None), (20, 1, "a", None), (21, 2, "b", None), (50, 1, None, "a"), (50, 2, None, "b")]
+    large = [(file, i, str(i + file), "x") for file in (30, 40) for i in range(1, 2001)]
+    lines = spark.createDataFrame(small + large, "file_id long, line_no long, p string, q string")
+    found = resent(lines, files)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2)]
+    assert shuffled_rows(found) < 500
+
+
 def test_price_change_events_brute_force(spark, sf01):
     from feedloom.plans import monitors
 
