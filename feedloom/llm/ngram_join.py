@@ -31,7 +31,8 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedloom.llm import sketch
 from feedloom.llm.components import connected_components
@@ -41,11 +42,15 @@ from feedloom.llm.words import SPACED_LOWER, hashed_words, mix, text_slices, win
 # N-grams that one task compares at a time: of the pivots, and of the others.
 PIVOT_NGRAMS = 1 << 20
 BLOCK_NGRAMS = 1 << 21
+# N-grams that one task counts at a time.
+SLICE_NGRAMS = 1 << 19
 PIVOTS = 256
 # N-grams that this many documents have count as common, those of one as unique.
 COMMON = 8
 # After so many levels of dealing anew, empty blocks count as equal.
 LEVELS = 8
+# Documents of so many n-grams bring their block keys to one task.
+KEY_NGRAMS = 1 << 21
 
 
 def ngram_sets(batch: pa.RecordBatch, column: str, size: int) -> Iterator[np.ndarray]:
@@ -131,15 +136,50 @@ def _keyed(ids: np.ndarray, found: list[np.ndarray]) -> pa.RecordBatch:
     )
 
 
-def _block_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, doc_id) of the blocks of every document."""
+def packed_keys(ids: np.ndarray, found: list[np.ndarray], places: int) -> pa.RecordBatch:
+    """What ``_keyed`` finds, as one row per place where keys meet. Keys keep 32 bits
+    there: a few more documents share one, never fewer. Bytes of equal rank stand
+    together, since most of a doc_id's are the same and then take no room."""
+    keyed = _keyed(ids, found)
+    keys = keyed.column("key").to_numpy().view(np.uint64)
+    docs = keyed.column("doc_id").to_numpy()
+    place, short = (keys % np.uint64(places)).astype(np.int32), (keys >> np.uint64(32)).astype("<u4")
+    order = np.lexsort((short, place))
+    place, first = np.unique(place[order], return_index=True)
+    planes = lambda values: [np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes() for x in np.split(values[order], first[1:])]
+    columns = [planes(short), planes(docs)] if len(keys) else [[], []]
+    return pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], ["place", "keys", "docs"])
+
+
+def met_documents(packed: pa.Table) -> pa.Table:
+    """(a, b) for all documents that share a key in the rows of one place, where a
+    is the smallest doc_id with that key."""
+
+    def values(name: str, kind: str) -> np.ndarray:
+        width = np.dtype(kind).itemsize
+        parts = [np.frombuffer(x.as_py(), np.uint8).reshape(width, -1).T for x in packed.column(name)]
+        return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+    keys, docs = values("keys", "<u4"), values("docs", "<i8")
+    order = np.lexsort((docs, keys))
+    keys, docs = keys[order], docs[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    first = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+    other = first != docs
+    pairs = pa.table({"a": first[other], "b": docs[other]})
+    return pairs.group_by(["a", "b"]).aggregate([])
+
+
+def _sharing(docs: DataFrame, size: int, percent: int, places: int) -> DataFrame:
+    """(a, b) of documents that share a block key, as few as connect them all."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             found = [block_keys(ngrams, percent) for ngrams in ngram_sets(batch, "text", size)]
-            yield _keyed(batch.column("doc_id").to_numpy(zero_copy_only=False), found)
+            yield packed_keys(batch.column("doc_id").to_numpy(zero_copy_only=False), found, places)
 
-    return docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
+    packed = docs.select("doc_id", "text").mapInArrow(keys, "place int, keys binary, docs binary")
+    return packed.groupBy("place").applyInArrow(met_documents, "a long, b long").distinct()
 
 
 def rarest(ngrams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
@@ -162,7 +202,7 @@ def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
             at = 0
             while at < len(size):
                 before = size[at - 1] if at else 0
-                stop = max(at + 1, int(np.searchsorted(size, before + BLOCK_NGRAMS, side="right")))
+                stop = max(at + 1, int(np.searchsorted(size, before + SLICE_NGRAMS, side="right")))
                 part = batch.slice(at, stop - at)
                 yield part.column("row").to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in part.column("ngrams")]
                 at = stop
@@ -172,12 +212,14 @@ def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
             yield sketch.partial_sketch(np.concatenate(found), COMMON)
 
     sets = sets.select("row", "n", "ngrams")
-    bits = sets.sparkSession.sparkContext.broadcast(sketch.merged_sketch(sets.mapInArrow(count, sketch.SCHEMA), 2, COMMON))
+    bits = sketch.merged_sketch(sets.mapInArrow(count, sketch.SCHEMA), 2, COMMON)
+    bits = sets.sparkSession.sparkContext.broadcast([sketch.packed(part) for part in bits])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = [sketch.unpacked(part) for part in bits.value]
         for ids, found in slices(batches):
             flat = np.concatenate(found)
-            rarity = sum(sketch.may_repeat(part, flat).astype(np.int8) for part in bits.value)
+            rarity = sum(sketch.may_repeat(part, flat).astype(np.int8) for part in marks)
             rarity = np.split(rarity, np.cumsum([len(x) for x in found])[:-1])
             nodes, own = [], []
             for row, ngrams, rare in zip(ids, found, rarity):
@@ -205,21 +247,28 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profiles, "doc_id long, n_shingles long, digest binary")
 
 
-def _sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
-    """The n-gram sets of the ``chosen`` documents, as binary columns. A
-    filter of fixed size finds nearly only those, so no other text is moved."""
+def _among(ids: DataFrame) -> Broadcast[bytes]:
+    """A filter of fixed size that lets the ``ids`` pass, and few others."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield sketch.partial_sketch(np.repeat(batch.column(0).to_numpy().astype(np.uint64), 2))
 
-    (marks,) = sketch.merged_sketch(chosen.select("doc_id").mapInArrow(mark, sketch.SCHEMA), 2)
-    bits = docs.sparkSession.sparkContext.broadcast(marks)
+    (marks,) = sketch.merged_sketch(ids.mapInArrow(mark, sketch.SCHEMA), 2)
+    return ids.sparkSession.sparkContext.broadcast(sketch.packed(marks))
+
+
+def _sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
+    """The n-gram sets of the ``chosen`` documents, as binary columns. A filter
+    finds them where their texts are, so neither texts nor sets move. It lets some
+    others pass, which are compared too; that changes no link."""
+    bits = _among(chosen.select("doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = sketch.unpacked(bits.value)
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.uint64)
-            batch = batch.filter(pa.array(sketch.may_repeat(bits.value, ids)))
+            batch = batch.filter(pa.array(sketch.may_repeat(marks, ids)))
             found = list(ngram_sets(batch, "text", size))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -230,7 +279,7 @@ def _sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
                 ["doc_id", "n", "ngrams"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, ngrams binary").join(chosen, "doc_id")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, ngrams binary").where("n > 0")
 
 
 def overlaps(rows: list[np.ndarray], pivots: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -265,7 +314,7 @@ def _root(parent: dict[int, int], x: int) -> int:
 
 
 def join_to_pivots(rows: pa.Table, pivots: pa.Table, percent: int) -> tuple[list[tuple], list[tuple]]:
-    """Compare documents with pivots. Both have doc_id, group and ngrams; the
+    """Compare documents (doc_id, group, ngrams) with pivots (group, ngrams). The
     group is null for documents that link to nothing so far.
 
     Returns (doc_id, group) for each document that links to a pivot, and pairs
@@ -295,29 +344,35 @@ def _compare(rows: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int)
     """Run ``join_to_pivots`` on every cluster, in parts of bounded size.
     Returns cluster, doc_id (null for pairs of groups), group and other.
 
-    The parts are dealt before the n-grams join in, so these move once."""
+    The parts are dealt before the n-grams join in. A document that is a pivot of
+    its own part is there once, and sets that no part needs stay where they are."""
     parts = rows.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    columns = ["cluster", "part", "doc_id", "group", "ngrams"]
-
-    def dealt(df: DataFrame, part: Column) -> DataFrame:
-        row = F.shiftright("doc_id", 1).alias("row")
-        places = saved(df.join(parts, "cluster").select("cluster", part.alias("part"), "doc_id", "group", row))
-        return sets.select("row", "ngrams").join(places, "row").select(columns)
+    none = F.lit(None).cast("long")
+    dealt = rows.join(parts, "cluster").select("cluster", own.alias("part"), "doc_id", "group", none.alias("pivot"), F.lit(True).alias("own"))
+    dealt = dealt.union(pivots.join(parts, "cluster").select("cluster", every.alias("part"), "doc_id", none, "group", F.lit(False)))
+    places = dealt.groupBy("cluster", "part", "doc_id").agg(F.max("group").alias("group"), F.max("pivot").alias("pivot"), F.bool_or("own").alias("own"))
+    places = saved(places.withColumn("row", F.shiftright("doc_id", 1)))
+    bits = _among(places.select("row"))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = sketch.unpacked(bits.value)
+        for batch in batches:
+            yield batch.filter(pa.array(sketch.may_repeat(marks, batch.column("row").to_numpy().astype(np.uint64))))
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+    def compare(part: pa.Table) -> pa.Table:
+        left = part.filter(part.column("own")).select(["doc_id", "group", "ngrams"])
+        right = part.filter(part.column("pivot").is_valid()).select(["pivot", "ngrams"]).rename_columns(["group", "ngrams"])
         members, pairs = join_to_pivots(left, right, percent) if left.num_rows and right.num_rows else ([], [])
         found = [(doc, group, None) for doc, group in members] + [(None, a, b) for a, b in pairs]
         columns = list(zip(*found)) or [[], [], []]
-        cluster = [left.column("cluster")[0].as_py()] * len(found) if found else []
+        cluster = [part.column("cluster")[0].as_py()] * len(found)
         return pa.table([pa.array(c, pa.int64()) for c in (cluster, *columns)], names=["cluster", "doc_id", "group", "other"])
 
-    right = dealt(pivots, every).toDF(*columns).groupBy("cluster", "part")
-    return (
-        dealt(rows, own).groupBy("cluster", "part").cogroup(right)
-        .applyInArrow(compare, "cluster long, doc_id long, group long, other long")
-    )
+    used = sets.select("row", "ngrams").mapInArrow(needed, "row long, ngrams binary")
+    used = used.join(places, "row").select("cluster", "part", "doc_id", "group", "pivot", "own", "ngrams")
+    return used.groupBy("cluster", "part").applyInArrow(compare, "cluster long, doc_id long, group long, other long")
 
 
 def _merge_groups(pairs: pa.Table) -> pa.Table:
@@ -352,7 +407,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of all originals that link to another one."""
     first = F.min("doc_id").over(Window.partitionBy("key"))
-    shared = _block_keys(docs, size, percent).select(first.alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
+    ngrams = copies.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    shared = _sharing(docs, size, percent, 1 + ngrams // KEY_NGRAMS)
     for end in ("a", "b"):
         original = copies.where("original is not null").select(F.col("doc_id").alias(end), F.col("original").alias("to"))
         shared = shared.join(original, end).drop(end).withColumnRenamed("to", end)

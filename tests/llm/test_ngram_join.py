@@ -1,10 +1,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from feedloom.llm import ngram_join
-from feedloom.llm.ngram_join import block_keys, similar_documents
+from feedloom.llm import ngram_join, sketch
+from feedloom.llm.ngram_join import block_keys, met_documents, packed_keys, similar_documents
 from tests.llm.corpora import documents, frame
 
 
@@ -53,3 +54,23 @@ def test_odd_rows(spark):
     got = sorted((r["doc_id"] or 0, r["component_id"]) for r in similar_documents(docs).collect())
     assert got == [(0, 2), (2, 2), (4, 2), (4, 2), (9, 9)]
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_packed_keys_meet_and_take_little_room():
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 2**64, 3, dtype=np.uint64)
+    slices = []
+    for start in (1000, 2000):
+        found = [rng.integers(0, 2**64, 300, dtype=np.uint64) for _ in range(200)]
+        found[7] = np.concatenate([found[7], common])
+        slices.append(packed_keys(np.arange(start, start + 200), found, 1))
+    got = met_documents(pa.Table.from_batches(slices)).to_pylist()
+    assert {"a": 1007, "b": 2007} in got
+    assert len(got) < 10  # some keys are equal by chance
+    packed = sum(len(pa.compress(x.as_py(), "lz4", asbytes=True)) for s in slices for name in ("keys", "docs") for x in s.column(name))
+    assert packed < 7 * 2 * 200 * 300  # 16 bytes unpacked
+
+
+def test_sketches_pack_any_distance():
+    for found in ([], [0], [5, 5, 5], [0, 65534, 131069, 131070, 4_194_303], list(range(3, 4_000_000, 65535))):
+        assert sketch.cells_of(sketch.gaps(np.array(found, dtype=np.int64))).tolist() == found
