@@ -51,15 +51,20 @@ COMMON = 8
 LEVELS = 8
 # Documents of so many n-grams bring their block keys to one task.
 KEY_NGRAMS = 1 << 21
+# One in so many block keys of a document, and one more, are compared first.
+FIRST_KEYS = 32
+# Text whose words are in memory at a time.
+WORD_BYTES = 1 << 19
 
 
 def ngram_sets(batch: pa.RecordBatch, column: str, size: int) -> Iterator[np.ndarray]:
     """Per row the sorted distinct n-gram hashes of its text. Fewer words than
     ``size`` make one n-gram; no words make none."""
-    words = hashed_words(batch.column(column), SPACED_LOWER)
-    for i in range(batch.num_rows):
-        own = words.hashes[words.of(i)]
-        yield np.unique(window_hashes(own, max(1, min(size, len(own)))))
+    for part in text_slices(batch, column, WORD_BYTES):
+        words = hashed_words(part.column(column), SPACED_LOWER)
+        for i in range(part.num_rows):
+            own = words.hashes[words.of(i)]
+            yield np.unique(window_hashes(own, max(1, min(size, len(own)))))
 
 
 @lru_cache(maxsize=16)
@@ -170,16 +175,37 @@ def met_documents(packed: pa.Table) -> pa.Table:
     return pairs.group_by(["a", "b"]).aggregate([])
 
 
-def _sharing(docs: DataFrame, size: int, percent: int, places: int) -> DataFrame:
-    """(a, b) of documents that share a block key, as few as connect them all."""
+def _met_first(originals: DataFrame) -> DataFrame:
+    """The documents that share one of their first keys with another one. Near copies
+    share most keys, so this finds nearly all of them with few keys."""
+    first = originals.select("doc_id", F.explode("first_keys").alias("key"))
+    ends = first.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    return first.join(saved(ends.where("a != b").select("key")), "key", "left_semi").select("doc_id").distinct()
+
+
+def _sharing(docs: DataFrame, originals: DataFrame, size: int, percent: int, places: int) -> DataFrame:
+    """(doc_id) of the ``originals`` that share a block key with another one, some
+    more than once.
+
+    Near copies share keys in nearly every place where keys meet. They are found by
+    their first keys, and the places only report the others, which share few."""
+    met = saved(_met_first(originals))
+    own, known = _among(originals.select("doc_id")), _among(met)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        for batch in _texts_among(batches, own):
             found = [block_keys(ngrams, percent) for ngrams in ngram_sets(batch, "text", size)]
             yield packed_keys(batch.column("doc_id").to_numpy(zero_copy_only=False), found, places)
 
+    def others(packed: pa.Table) -> pa.Table:
+        # What this filter lets pass by mistake also passes the one of ``_sets``,
+        # which has the same bits and more, so no document is lost.
+        pairs = met_documents(packed)
+        found = np.unique(np.concatenate([pairs.column(end).to_numpy() for end in ("a", "b")]))
+        return pa.table({"doc_id": found[~sketch.may_repeat(sketch.unpacked(known.value), found.astype(np.uint64))]})
+
     packed = docs.select("doc_id", "text").mapInArrow(keys, "place int, keys binary, docs binary")
-    return packed.groupBy("place").applyInArrow(met_documents, "a long, b long").distinct()
+    return met.union(packed.groupBy("place").applyInArrow(others, "doc_id long"))
 
 
 def rarest(ngrams: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
@@ -232,19 +258,22 @@ def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(keys, "key long, doc_id long")
 
 
-def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, digest): the size of each set and 128 bits of it."""
+def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, digest, first_keys): the size of each set, 128 bits of it
+    and the smallest of its block keys."""
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text")):
             found = list(ngram_sets(batch, "text", size))
             digest = [x.sum(dtype=np.uint64).tobytes() + mix(x).sum(dtype=np.uint64).tobytes() for x in found]
             n = pa.array([len(x) for x in found], pa.int64())
+            keys = [np.unique(block_keys(x, percent)).view(np.int64) for x in found]
+            first = pa.array([x[: 1 + len(x) // FIRST_KEYS] for x in keys], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), n, pa.array(digest, pa.binary())], ["doc_id", "n_shingles", "digest"]
+                [batch.column("doc_id"), n, pa.array(digest, pa.binary()), first], ["doc_id", "n_shingles", "digest", "first_keys"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(profiles, "doc_id long, n_shingles long, digest binary")
+    return docs.select("doc_id", "text").mapInArrow(profiles, "doc_id long, n_shingles long, digest binary, first_keys array<long>")
 
 
 def _among(ids: DataFrame) -> Broadcast[bytes]:
@@ -258,6 +287,14 @@ def _among(ids: DataFrame) -> Broadcast[bytes]:
     return ids.sparkSession.sparkContext.broadcast(sketch.packed(marks))
 
 
+def _texts_among(batches: Iterator[pa.RecordBatch], bits: Broadcast[bytes]) -> Iterator[pa.RecordBatch]:
+    """The rows (doc_id, text) that the filter ``bits`` lets pass, in slices."""
+    marks = sketch.unpacked(bits.value)
+    for batch in (part for whole in batches for part in text_slices(whole, "text")):
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.uint64)
+        yield batch.filter(pa.array(sketch.may_repeat(marks, ids)))
+
+
 def _sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
     """The n-gram sets of the ``chosen`` documents, as binary columns. A filter
     finds them where their texts are, so neither texts nor sets move. It lets some
@@ -265,10 +302,7 @@ def _sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
     bits = _among(chosen.select("doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = sketch.unpacked(bits.value)
-        for batch in (part for whole in batches for part in text_slices(whole, "text")):
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.uint64)
-            batch = batch.filter(pa.array(sketch.may_repeat(marks, ids)))
+        for batch in _texts_among(batches, bits):
             found = list(ngram_sets(batch, "text", size))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -394,7 +428,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     text too) or without doc_id link with nothing. Repeated rows come back as
     often as they are there.
     """
-    profiles = saved(_profiles(docs, size))
+    profiles = saved(_profiles(docs, size, percent))
     # The first of all documents with equal sets stands for them.
     some = profiles.where("n_shingles > 0 and doc_id is not null")
     copies = saved(profiles.join(some.groupBy("digest").agg(F.min("doc_id").alias("original")), "digest", "left"))
@@ -407,14 +441,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of all originals that link to another one."""
     first = F.min("doc_id").over(Window.partitionBy("key"))
-    ngrams = copies.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    shared = _sharing(docs, size, percent, 1 + ngrams // KEY_NGRAMS)
-    for end in ("a", "b"):
-        original = copies.where("original is not null").select(F.col("doc_id").alias(end), F.col("original").alias("to"))
-        shared = shared.join(original, end).drop(end).withColumnRenamed("to", end)
-    shared = saved(shared.where("a != b").distinct())
-    chosen = shared.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(_sets(docs, saved(chosen), size).withColumn("row", F.monotonically_increasing_id()))
+    originals = copies.where("doc_id = original")
+    ngrams = originals.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    chosen = saved(_sharing(docs, originals, size, percent, 1 + ngrams // KEY_NGRAMS).distinct())
+    sets = saved(_sets(docs, chosen, size).withColumn("row", F.monotonically_increasing_id()))
     shared = _rare_keys(sets, percent).select(first.alias("a"), F.col("doc_id").alias("b"))
     clusters = connected_components(shared).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 

@@ -1,12 +1,14 @@
+import random
 import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.llm import ngram_join, sketch
 from feedloom.llm.ngram_join import block_keys, met_documents, packed_keys, similar_documents
-from tests.llm.corpora import documents, frame
+from tests.llm.corpora import documents, frame, words
 
 
 def brute_force(rows, size, percent):
@@ -71,6 +73,17 @@ def test_packed_keys_meet_and_take_little_room():
     assert packed < 7 * 2 * 200 * 300  # 16 bytes unpacked
 
 
+def test_near_copies_are_reported_about_once(spark):
+    rng = random.Random(3)
+    text = words(rng, 400, 5000)
+    texts = [" ".join([*text[:at], f"edit{at}", *text[at + 1 :]]) for at in range(0, 400, 8)]
+    docs = frame(spark, texts + [" ".join(words(rng, 400, 5000)) for _ in range(50)]).repartition(20)
+    copies = ngram_join._profiles(docs, 3, 90).withColumn("original", F.col("doc_id"))
+    found = [r["doc_id"] for r in ngram_join._sharing(docs, copies, 3, 90, places=64).collect()]
+    assert set(found) == {10 + 3 * i for i in range(50)}
+    assert len(found) < 2 * 50  # not once in each place
+
+
 def test_sketches_pack_any_distance():
     for found in ([], [0], [5, 5, 5], [0, 65534, 131069, 131070, 4_194_303], list(range(3, 4_000_000, 65535))):
         assert sketch.cells_of(sketch.gaps(np.array(found, dtype=np.int64))).tolist() == found
