@@ -107,6 +107,8 @@ def replay_skus(skus: DataFrame, products: DataFrame, listed: DataFrame, fulls:
 def quantities(entries: DataFrame) -> DataFrame:
     """Per product and warehouse key the quantities that deliveries give."""
     row = F.struct("seq", F.col("quantity").cast(COUNT).alias("count"))
+    # Plain rows are smaller to move than lists of one.
+    entries = entries.select("product_key", "stock_key", "seq", "quantity").repartition("product_key", "stock_key")
     return entries.groupBy("product_key", "stock_key").agg(F.collect_list(row).alias("given"))
 
 
