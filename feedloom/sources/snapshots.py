@@ -45,7 +45,7 @@ class SnapshotStore:
         """Write ``df`` as a new snapshot directory of table ``name``."""
         path = f"{self.root}/{name}/{self.new_id()}"
         out = df if partitions is None else df.repartition(partitions)
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return path
 
     def read(self, path: str) -> DataFrame:

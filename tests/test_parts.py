@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,10 @@ def test_log_retention_rewrites_one_month(spark, tmp_path):
 def test_empty_log(spark, tmp_path):
     spark.createDataFrame([], TABLES["shop_product_stocks_log"]).write.parquet(f"{tmp_path}/shop_product_stocks_log.parquet")
     assert jobs.stock_log_retention(spark, str(tmp_path)).count() == 0
+
+
+def test_snapshots_take_little_room(spark, tmp_path):
+    texts = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    path = SnapshotStore(spark, str(tmp_path)).write("keys", texts.repartition(1))
+    (file,) = [name for name in os.listdir(path) if name.endswith(".parquet")]
+    assert os.path.getsize(f"{path}/{file}") < 0.7 * 20_000 * 64
