@@ -35,13 +35,19 @@ METRICS = (
 class ShardStream(InboxStream):
     source = "feed_shards"
 
+    def _described(self, files: DataFrame, scan: str) -> DataFrame:
+        """What is kept of landed files. Their sizes are taken before repeated files
+        are dropped, so no documents move."""
+        size = F.coalesce(F.length("content"), F.lit(0)).cast("long").alias("size_bytes")
+        described = files.select("file_id", "delivery_id", "file_name", "received_at", size, F.lit(scan).alias("scan"))
+        return described.dropDuplicates(["file_id"])
+
     def _landed(self, paths: dict[str, str], batch: DataFrame) -> DataFrame:
         """All files landed so far, committed with those of this batch."""
         seen = self._table(paths, "landed_files", LANDED)
-        new = batch.dropDuplicates(["file_id"]).join(seen.select("file_id"), "file_id", "left_anti")
-        scan = self.store.write("scans", scan_xml(new))
-        size = F.coalesce(F.length("content"), F.lit(0)).cast("long").alias("size_bytes")
-        described = new.select("file_id", "delivery_id", "file_name", "received_at", size, F.lit(scan).alias("scan"))
+        new = batch.join(seen.select("file_id"), "file_id", "left_anti")
+        scan = self.store.write("scans", scan_xml(new.dropDuplicates(["file_id"])))
+        described = self._described(batch, scan).join(seen.select("file_id"), "file_id", "left_anti")
         return self.store.write_and_commit({"landed_files": seen.unionByName(described)}, "landed")["landed_files"]
 
     def process(self, batch: DataFrame, batch_id: int, drain: bool = False) -> None:

@@ -14,7 +14,7 @@ from feedloom.plans.inbox import run_inbox
 from feedloom.schemas import TABLES
 from feedloom.sources.snapshots import SnapshotStore
 from feedloom.sources.tables import read_table
-from feedloom.streaming.shards import stream_shards
+from feedloom.streaming.shards import ShardStream, stream_shards
 from tests.test_streaming import inbox_copy, land
 
 
@@ -67,3 +67,15 @@ def test_any_landing_order_and_restart_give_the_batch_result(spark, sf001, tmp_p
     assert first["metrics"]["db_inserted"] + first["metrics"]["db_updated"] <= first["valid_records"]
     assert set(first["metrics"]) == {"db_inserted", "db_updated", "db_deleted"}
     assert all(r["metrics"] == {} for r in found.values() if r["status"] == "failed")
+
+
+def test_describing_files_moves_no_documents(spark, tmp_path):
+    """The documents are made up for the test."""
+    rows = [(1, 5, "a.xml", "<a/>"), (1, 5, "a.xml", "<a/>"), (2, 5, "b.xml", None)]
+    files = spark.createDataFrame(rows, "file_id long, delivery_id long, file_name string, content string")
+    stream = ShardStream(spark, str(tmp_path), SnapshotStore(spark, str(tmp_path)))
+    found = stream._described(files.withColumn("received_at", F.current_timestamp()), "scan")
+    assert sorted((r["file_id"], r["size_bytes"]) for r in found.collect()) == [(1, 4), (2, 0)]
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    merged = next(i for i, step in enumerate(plan) if "Aggregate" in step)
+    assert "content" not in "".join(plan[: merged + 1])
