@@ -44,7 +44,10 @@ PIVOT_NGRAMS = 1 << 20
 BLOCK_NGRAMS = 1 << 21
 # N-grams that one task counts at a time.
 SLICE_NGRAMS = 1 << 19
+# Pivots of a cluster in the first round. Clusters that hang together need no others, and
+# those that don't get several times as many in each further round.
 PIVOTS = 256
+MORE_PIVOTS = 4
 # N-grams that this many documents have count as common, those of one as unique.
 COMMON = 8
 # After so many levels of dealing anew, empty blocks count as equal.
@@ -316,7 +319,7 @@ def _sets(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n long, ngrams binary").where("n > 0")
 
 
-def overlaps(rows: list[np.ndarray], pivots: list[np.ndarray], width: int = 4096) -> np.ndarray:
+def overlaps(rows: list[np.ndarray], pivots: list[np.ndarray], width: int = 2048) -> np.ndarray:
     """Common n-grams of every row and pivot: the product of their incidence
     matrices, added up over blocks of ``width`` columns."""
     columns = np.unique(np.concatenate(pivots))
@@ -457,6 +460,7 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
         .select("doc_id", "cluster", "n", F.lit(None).cast("long").alias("group"), F.lit(False).alias("pivot"))
     )
     order = Window.partitionBy("cluster").orderBy("doc_id")
+    most = PIVOTS
     while True:
         # Documents that were never pivots can only miss a link if they are
         # outside their cluster's largest group.
@@ -465,13 +469,14 @@ def _components(docs: DataFrame, copies: DataFrame, size: int, percent: int) ->
         waiting = state.where("not pivot").join(largest, "cluster", "left").where("not (group <=> largest) or largest is null")
         pivots = saved(
             waiting.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= PIVOTS)
+            .where(F.col("rank") <= most)
             .withColumn("before", F.sum("n").over(order) - F.col("n"))
             .where(F.col("before") < PIVOT_NGRAMS)
             .select("doc_id", "cluster", F.coalesce("group", "doc_id").alias("group"))
         )
         if pivots.isEmpty():
             break
+        most = MORE_PIVOTS * PIVOTS
         busy = state.join(pivots.select("cluster").distinct(), "cluster", "left_semi").select("doc_id", "cluster", "group", "n")
         found = saved(_compare(busy, pivots, sets, percent))
         members = found.where("doc_id is not null").groupBy("doc_id").agg(F.min("group").alias("new"))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedloom.llm.tables import small_batches
 from feedloom.llm.words import mix
 
 ROWS = 2
@@ -66,13 +67,16 @@ def merged_sketch(partial: DataFrame, *times: int) -> list[np.ndarray]:
                 found, count = np.unique(cells_of(part), return_counts=True)
                 total[found] = np.minimum(total[found] + np.minimum(count, max(times)), max(times))
         for block, total in counts.items():
-            bits = b"".join(np.packbits(total >= least, bitorder="little").tobytes() for least in times)
+            bits = packed(np.concatenate([np.packbits(total >= least, bitorder="little") for least in times]))
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits], pa.binary())], ["block", "cells"])
 
     blocks = ROWS << (CELL_BITS - BLOCK_BITS)
     bits = np.zeros((len(times), blocks, 1 << (BLOCK_BITS - 3)), dtype=np.uint8)
-    for row in partial.repartition(blocks, "block").mapInArrow(merge, SCHEMA).toLocalIterator():
-        bits[:, row["block"]] = np.frombuffer(row["cells"], np.uint8).reshape(len(times), -1)
+    merged = partial.repartition(blocks, "block").mapInArrow(merge, SCHEMA)
+    with small_batches(partial.sparkSession):
+        # The size of all blocks together is fixed, so one job brings them.
+        for row in merged.collect():
+            bits[:, row["block"]] = unpacked(row["cells"], bits[:, 0].size).reshape(len(times), -1)
     return [part.ravel() for part in bits]
 
 
@@ -82,8 +86,8 @@ def packed(bits: np.ndarray) -> bytes:
     return pa.compress(bits, codec="zstd", asbytes=True)
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, ROWS << (CELL_BITS - 3), codec="zstd"), np.uint8)
+def unpacked(data: bytes, size: int = ROWS << (CELL_BITS - 3)) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size, codec="zstd"), np.uint8)
 
 
 def may_repeat(bits: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -87,3 +87,17 @@ def test_near_copies_are_reported_about_once(spark):
 def test_sketches_pack_any_distance():
     for found in ([], [0], [5, 5, 5], [0, 65534, 131069, 131070, 4_194_303], list(range(3, 4_000_000, 65535))):
         assert sketch.cells_of(sketch.gaps(np.array(found, dtype=np.int64))).tolist() == found
+
+
+def test_a_sketch_takes_few_jobs(spark):
+    def count(batches):
+        for batch in batches:
+            yield sketch.partial_sketch(batch.column(0).to_numpy().astype(np.uint64))
+
+    values = spark.range(1000).union(spark.range(100))
+    spark.sparkContext.setJobGroup("sketch", "")
+    (bits,) = sketch.merged_sketch(values.mapInArrow(count, sketch.SCHEMA), 2)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("sketch")
+    spark.sparkContext.setJobGroup("", "")
+    assert sketch.may_repeat(bits, np.arange(1000, dtype=np.uint64)).sum() == 100
+    assert len(jobs) < 5
