@@ -269,7 +269,9 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = 13, share:
             yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in names], names)
 
     kept = found.where(~contaminated(share, "_match.n_hit", "_match.n_words"))
-    return kept.select(*names, F.col("_match.spans").alias("_spans")).mapInArrow(cut, docs.schema)
+    # Written first: two Python steps in one task would take two Python processes, and
+    # executors keep these, with their memory, for all that follows.
+    return saved(kept.select(*names, F.col("_match.spans").alias("_spans"))).mapInArrow(cut, docs.schema)
 
 
 def _without(text: str, spans: list[dict[str, int]], windows: list[dict[int, np.ndarray]]) -> str:

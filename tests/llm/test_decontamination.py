@@ -80,3 +80,10 @@ def test_passages_are_cut_out_of_documents_that_stay(spark, monkeypatch, chars):
     assert found.columns == docs.columns
     expected = [(i, text, "x") for i, _, text in cases if i != 5]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_finding_and_cutting_run_in_separate_tasks(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "five six")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "five six seven")], "item_id string, text string")
+    without_passages(docs, items).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
