@@ -1,8 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes and returns the columns of ``documents``; the last one returns
-the pieces of the training sequences. ``run`` writes the result of every stage
-and reads it again, so a failure never costs more than one stage.
+the pieces of the training sequences. ``run`` reads the result of every stage from
+a written table, so a failure never costs more than one stage.
+
+Stages whose last step hands whole texts to Python write their result themselves.
+That step then gets its rows in small batches whoever reads the result; by default
+a batch may hold all texts of a task, several times over in Spark and in Python, and
+executors keep the memory that it took.
 """
 
 from __future__ import annotations
@@ -23,11 +28,11 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     there are none to learn from, all texts with letters stay."""
     model = train(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return written(docs.where(F.col("text").rlike(r"\p{L}")), "language", "zstd")
     # Columns of the documents may have any names.
     plain = docs.toDF(*(name if name == "text" else f"_{i}" for i, name in enumerate(docs.columns)))
     found = identify(plain, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5))
-    return found.select(plain.columns).toDF(*docs.columns)
+    return written(found.select(plain.columns).toDF(*docs.columns), "language", "zstd")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     """Drop documents of which benchmark passages make up a twentieth or more,
     and cut the passages out of all others. Every row is judged by its own text."""
     kept = without_passages(docs, read(spark, base_dir, "benchmark"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return written(kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns), "decontamination", "zstd")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -69,11 +74,15 @@ STAGES = [
     ("secrets", without_secrets),
     ("packing", training_sequences),
 ]
+# Stages that return a written table.
+WRITTEN = (known_language, without_benchmarks)
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the documents of ``base_dir``."""
     docs = read(spark, base_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, base_dir), name)
+        docs = stage(spark, docs, base_dir)
+        if stage not in WRITTEN:
+            docs = written(docs, name)
     return docs

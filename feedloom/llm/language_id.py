@@ -20,7 +20,7 @@ from feedloom.llm.words import hash_runs, mix, text_slices, window_hashes
 
 UNKNOWN = "und"
 ORDERS = (5, 4, 3, 2, 1)
-SLICE_BYTES = 1 << 20  # texts worked on at once; the arrays take some 50 times as much
+SLICE_BYTES = 1 << 18  # texts worked on at once; the arrays take some 50 times as much
 # Added to every count, so that what a language lacks does not rule it out. Small, since it
 # would favour languages with few documents.
 UNSEEN = 0.05

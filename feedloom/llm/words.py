@@ -17,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at a time; temporary arrays take about 40 times as much.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+# Bytes of text in a slice of a batch.
+TEXT_BYTES = 1 << 22
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -133,7 +135,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of at most ``limit`` bytes of text (one row at
     least), so that work arrays stay small whatever the batch holds."""
     if not batch.num_rows:

@@ -55,3 +55,14 @@ def test_rows_without_labels_or_ids(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path)).cache()
     kept = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=str)
     assert kept == sorted([(5, " ".join(first)), (None, " ".join(second)), (5, " ".join(third))], key=str)
+
+
+def test_texts_reach_python_in_small_batches_whoever_reads_a_stage(spark, tmp_path, capsys):
+    texts = ["one two three four", "five six seven eight"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x", "y", "z") for i, t in enumerate(texts)], COLUMNS)
+    spark.createDataFrame([(0, "nine ten")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, str(tmp_path))
+        found.explain()
+        assert "InArrow" not in capsys.readouterr().out, name
+        assert found.count() == 2
